@@ -19,6 +19,7 @@ from bracketeer.options import Options
 from bracketeer.plans.inputs import Inputs
 from bracketeer.schemas import CLEAN_GAME_COLUMNS, GAME_FIELDS
 from bracketeer.session import work_path
+from bracketeer.sources.upsert import upsert_partitions
 
 GAME_COLUMNS = [c for c, _ in GAME_FIELDS]
 KINDS = (("tourney", "tourney_games"), ("regular", "regular_games"))
@@ -113,27 +114,12 @@ def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2
 
 
 def merge_batch_into(spark: SparkSession, path: str, batch: DataFrame, teams: DataFrame) -> dict:
-    """Upsert ``batch`` into the Season-partitioned clean table at ``path``.
+    """Upsert raw ``batch`` records into the Season-partitioned clean table at ``path``.
 
-    The merged rows of the touched seasons are checkpointed before the
-    dynamic overwrite, so the write never reads the partitions it replaces.
+    Only the seasons the batch touches are rewritten; the inserted and
+    replaced game counts are logged next to the table.
     """
-    fresh = clean_games_from(batch, teams).checkpoint(eager=True)
-    seasons = fresh.select("Season").distinct()
-    stored = _read_clean(spark, path).join(F.broadcast(seasons), "Season", "left_semi")
-    merged = latest_version(stored.unionByName(fresh), ["GameID"], "LoadedAt")
-    counts = (fresh.alias("f").join(stored.select("GameID", F.col("LoadedAt").alias("_old")), "GameID", "left")
-              .agg(F.sum(F.col("_old").isNull().cast("long")).alias("Inserted"),
-                   F.sum((F.col("_old").isNotNull() & (F.col("LoadedAt") > F.col("_old"))).cast("long"))
-                   .alias("Replaced"))).collect()[0]
-    merged = merged.checkpoint(eager=True)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("Season").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    log = {"Inserted": int(counts["Inserted"] or 0), "Replaced": int(counts["Replaced"] or 0)}
+    log = upsert_partitions(spark, path, clean_games_from(batch, teams), ["GameID"], ["Season"], "LoadedAt")
     spark.createDataFrame([log]).write.mode("overwrite").json(path + "_merge_log")
     return log
 
