@@ -196,8 +196,13 @@ class FeatureBuilder:
         })
 
     def features(self, matchups: DataFrame, group: Sequence[str] = ("target_season",)) -> DataFrame:
-        """Features with profile and rank gaps filled by their mean within ``group``."""
-        raw = self.raw_features(matchups)
+        """Features with profile and rank gaps filled by their mean within ``group``.
+
+        The raw features are checkpointed first: the group means and the
+        fill both read them, and the checkpoint keeps the feature plan from
+        running twice (and survives the loss of an executor).
+        """
+        raw = self.raw_features(matchups).checkpoint(eager=True)
         return fill_with_group_mean(raw, list(group), [c for c in IMPUTED if c in raw.columns])
 
 

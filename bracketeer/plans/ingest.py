@@ -35,7 +35,8 @@ def tag_kind(regular: DataFrame, tourney: DataFrame) -> DataFrame:
 
 def game_problems(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Append ``Reason``: NULL for a valid record, else why it is invalid."""
-    known = teams.select(F.col("TeamID").alias("_tid")).distinct()
+    # TeamID is unique in teams, so the lookups cannot multiply game rows.
+    known = teams.select(F.col("TeamID").alias("_tid"))
     w = known.select(F.col("_tid").alias("_w_known"))
     l_ = known.select(F.col("_tid").alias("_l_known"))
     j = (games.join(w, games["WTeamID"] == w["_w_known"], "left")
@@ -163,9 +164,15 @@ def distinct_ranks(ordinals: DataFrame) -> DataFrame:
 
 
 def full_rank_ordinals(ordinals: DataFrame, full_rank: int = 351) -> DataFrame:
-    """Ranks of systems whose largest rank over all seasons equals ``full_rank``."""
+    """Ranks of systems whose largest rank over all seasons equals ``full_rank``.
+
+    The result is hash-partitioned by (Season, TeamID): repeats are removed
+    inside that one shuffle, and a per-team aggregation on top needs no
+    further exchange.  A (Season, TeamID) holds at most one rank per system
+    and day, so no partition key can grow with the data.
+    """
     kept = keep_groups(ordinals, ["SystemName"], F.col("_agg") == F.lit(full_rank), F.max("OrdinalRank"))
-    return distinct_ranks(kept)
+    return kept.repartition("Season", "TeamID").dropDuplicates(["Season", "RankingDayNum", "SystemName", "TeamID"])
 
 
 def ingest_rank_ordinals(spark: SparkSession, base_dir: str, out: str | None = None,

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bracketeer.session import checkpoint_root
 from bracketeer.sources.tables import read_table
 
 
@@ -16,6 +17,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        # Jobs cut lineage with checkpoints; make sure the session has a shared folder for them.
+        checkpoint_root(spark)
 
     def _t(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)

@@ -15,10 +15,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app: str = "bracketeer") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "bracketeer",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
-    return (
+    b = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -30,8 +30,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        b = b.config(CHECKPOINT_KEY, checkpoint_dir)
+    return b.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,7 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="bracketeer-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
