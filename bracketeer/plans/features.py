@@ -167,7 +167,10 @@ class FeatureBuilder:
         return {s: side_profiles(h2h, s, self.metrics, self.windows) for s in (1, 2)}
 
     def ranks(self) -> DataFrame:
-        return consensus_rank(full_rank_ordinals(self.inputs.ordinals, self.opts.full_rank))
+        """Consensus ranks of the target seasons only.  Systems are still judged
+        on all seasons; the season filter reaches the Parquet scan of the ranks."""
+        full = full_rank_ordinals(self.inputs.ordinals, self.opts.full_rank)
+        return consensus_rank(full.where(F.col("Season").between(self.first_target, self.last_target)))
 
     def raw_features(self, matchups: DataFrame) -> DataFrame:
         """Features before gap filling for rows with ``target_season``,
@@ -206,6 +209,25 @@ class FeatureBuilder:
         return fill_with_group_mean(raw, list(group), [c for c in IMPUTED if c in raw.columns])
 
 
+    def feature_sets(self, sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Features of several matchup sets from one shared plan.
+
+        The sets are stacked with a ``_set`` tag, their raw features are
+        computed and checkpointed once, and gaps are filled per set and
+        target season, exactly as :meth:`features` would for each set alone.
+        """
+        stacked = None
+        for name, rows in sets.items():
+            tagged = rows.withColumn("_set", F.lit(name))
+            stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
+        raw = self.raw_features(stacked).checkpoint(eager=True)
+        filled = fill_with_group_mean(raw, ["_set", "target_season"], [c for c in IMPUTED if c in raw.columns])
+        return {name: filled.where(F.col("_set") == name).select(*[c for c in rows.columns if c in filled.columns],
+                                                                 *[c for c in filled.columns if c not in rows.columns
+                                                                   and c != "_set"])
+                for name, rows in sets.items()}
+
+
 # ---------------------------------------------------------------- matchup sets
 
 def history_matchups(history: DataFrame, first_season: int, last_season: int,

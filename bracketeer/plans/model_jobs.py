@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from bracketeer.operators.scaling import min_max_scale
 from bracketeer.options import CORRECTED, Options
 from bracketeer.plans.features import (
+    PREDICTION_COLUMNS,
+    TRAINING_COLUMNS,
     FeatureBuilder,
     history_matchups,
     matchup_features_for,
+    submission_matchups,
     training_set,
 )
 from bracketeer.plans.inputs import Inputs
@@ -43,11 +46,17 @@ def _builder(spark: SparkSession, base_dir: str, opts: Options, first: int, last
     return FeatureBuilder(Inputs(spark, base_dir), opts, first, last)
 
 
-def _fit(spark: SparkSession, base_dir: str, opts: Options) -> tuple[FittedModel, FeatureBuilder]:
+TRAIN_ORDER = ["DayNum", "WTeamID", "LTeamID"]
+
+
+def _fit(spark: SparkSession, base_dir: str, opts: Options) -> tuple[FittedModel, DataFrame]:
+    """Fit on the walk-forward seasons; also return the prediction rows, built in the same plan."""
     first, last = opts.train_seasons
     b = _builder(spark, base_dir, opts, first, opts.predict_year)
-    train = training_set(b, first, last, keep_order=True).checkpoint(eager=True)
-    return fit_matchup_model(train, opts), b
+    sets = b.feature_sets({"train": history_matchups(b.history, first, last),
+                           "predict": submission_matchups(b.inputs, opts.predict_year)})
+    train = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER)
+    return fit_matchup_model(train, opts), sets["predict"].select(*PREDICTION_COLUMNS)
 
 
 # ---------------------------------------------------------------- scoring
@@ -62,8 +71,7 @@ def score_matchups(spark: SparkSession, base_dir: str, opts: Options = Options()
     """
     if opts.is_validation:
         return backtest(spark, base_dir, opts.predict_year, opts)
-    fitted, b = _fit(spark, base_dir, opts)
-    rows = matchup_features_for(b, opts.predict_year)
+    fitted, rows = _fit(spark, base_dir, opts)
     scored = predict(fitted, rows, opts, own_bounds=not opts.corrected) \
         .select("ID", F.col("P1").alias("Pred")).checkpoint(eager=True)
     write_predictions_csv(scored, out or work_path(spark, f"predictions_{opts.preset}"))
@@ -122,10 +130,12 @@ class Backtester:
                  first_test: int, last_test: int):
         self.spark, self.opts = spark, opts
         b = _builder(spark, base_dir, opts, first_target, last_test)
-        self.train_all = training_set(b, first_target, last_test - 1, keep_order=True).checkpoint(eager=True)
         # Test rows: both views of each tournament game, gaps filled over the test rows of that season.
-        tests = b.features(history_matchups(b.history, first_test, last_test, blocks=[0, 1]))
-        self.tests = tests.checkpoint(eager=True)
+        sets = b.feature_sets({
+            "train": history_matchups(b.history, first_target, last_test - 1),
+            "test": history_matchups(b.history, first_test, last_test, blocks=[0, 1])})
+        self.train_all = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER).checkpoint(eager=True)
+        self.tests = sets["test"].checkpoint(eager=True)
 
     def run(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> DataFrame:
         train = self.train_all.where(F.col("target_season").between(first_train, held_out - 1))
