@@ -29,15 +29,15 @@ from bracketeer.plans.ingest import (
 )
 from bracketeer.plans.inputs import Inputs
 from bracketeer.schemas import FEATURES, IMPUTED
-from bracketeer.session import work_path
+from bracketeer.session import run_path
 
 FIRST_TARGET = 2004  # the first season with any earlier history
 LAST_TARGET = 2018
 
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str, partition: str) -> DataFrame:
-    path = work_path(spark, name)
-    df.write.mode("overwrite").partitionBy(partition).parquet(path)
+    path = run_path(spark, name)
+    df.write.partitionBy(partition).parquet(path)
     back = spark.read.parquet(path)
     return back.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
 
@@ -219,16 +219,18 @@ def all_seasons_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def append_training_season(spark: SparkSession, base_dir: str, opts: Options = Options(),
                            new_season: int | None = None) -> DataFrame:
-    """Add one target season to a stored training set, rewriting only that partition.
+    """Add one target season to a stored training set, writing only that partition.
 
-    The stored set (all earlier target seasons) is written first when absent;
-    the new season's rows replace its partition, so a rerun never duplicates.
+    The stored set (all earlier target seasons) is written first into this
+    run's folder; the new season's rows then replace only their own
+    partition (dynamic partition overwrite), so repeating the append never
+    duplicates rows.
     """
     first, last = opts.train_seasons
     new_season = new_season or last
-    path = work_path(spark, f"training_append_{opts.preset}_{first}")
+    path = run_path(spark, f"training_append_{opts.preset}_{first}")
     stored = _training(spark, base_dir, opts, first, new_season - 1)
-    stored.write.mode("overwrite").partitionBy("target_season").parquet(path)
+    stored.write.partitionBy("target_season").parquet(path)
     fresh = _training(spark, base_dir, opts, new_season, new_season)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

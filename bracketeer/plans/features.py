@@ -150,13 +150,31 @@ class FeatureBuilder:
         self.first_target, self.last_target = first_target, last_target
         self.metrics = list(metrics or opts.metrics)
         self.windows = dict(windows)
-        self.history = history if history is not None else history_of(inputs, opts)
+        self._history = history
+        self._cache: dict[str, DataFrame] = {}
+
+    def _shared(self, name: str, build) -> DataFrame:
+        """Build a piece several branches read, and checkpoint it once.
+
+        Column pruning makes each branch's copy of the plan differ, so Spark
+        cannot reuse their shuffles; a checkpoint in the shared folder is
+        computed once and also cuts the lineage.
+        """
+        if name not in self._cache:
+            self._cache[name] = build().checkpoint(eager=True)
+        return self._cache[name]
+
+    @property
+    def history(self) -> DataFrame:
+        return self._shared("history", lambda: self._history if self._history is not None
+                            else history_of(self.inputs, self.opts))
 
     def summary(self) -> DataFrame:
         return pair_season_summary(self.history, self.metrics, self.opts.first_year)
 
     def head_to_head(self) -> DataFrame:
-        return head_to_head(self.summary(), self.first_target, self.last_target, self.opts.corrected)
+        return self._shared("h2h", lambda: head_to_head(self.summary(), self.first_target, self.last_target,
+                                                        self.opts.corrected))
 
     def profiles(self, h2h: DataFrame | None = None) -> dict[int, DataFrame]:
         if self.opts.corrected:
@@ -166,12 +184,15 @@ class FeatureBuilder:
         h2h = h2h if h2h is not None else self.head_to_head()
         return {s: side_profiles(h2h, s, self.metrics, self.windows) for s in (1, 2)}
 
-    def ranks(self) -> DataFrame:
+    def rank_plan(self) -> DataFrame:
         """Consensus ranks of the target seasons only.  Systems are still judged
         on all seasons; the season filter reaches the Parquet scan of the ranks."""
         full = full_rank_ordinals(self.inputs.ordinals, self.opts.full_rank)
         return consensus_rank(full.where(F.col("Season").between(self.first_target, self.last_target)))
 
+    def ranks(self) -> DataFrame:
+        return self._shared("ranks", self.rank_plan)
+
     def raw_features(self, matchups: DataFrame) -> DataFrame:
         """Features before gap filling for rows with ``target_season``,
         ``TeamID1``, ``TeamID2``, ``Team1_Seed`` and ``Team2_Seed``; other

@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from bracketeer.operators.groups import keep_groups, latest_version
 from bracketeer.options import Options
 from bracketeer.plans.inputs import Inputs
 from bracketeer.schemas import CLEAN_GAME_COLUMNS, GAME_FIELDS
-from bracketeer.session import work_path
+from bracketeer.session import run_path
 from bracketeer.sources.upsert import upsert_partitions
 
 GAME_COLUMNS = [c for c, _ in GAME_FIELDS]
@@ -72,16 +74,16 @@ def _read_clean(spark: SparkSession, path: str) -> DataFrame:
 def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write the clean games table (partitioned by Season) and the quarantine.
 
-    Both writes replace their folders, so a rerun, or a rerun after a stop,
-    yields the same table.
+    Each run writes a new folder (``out`` must not exist yet); a rerun, or a
+    rerun after a stop, yields the same table from the same inputs.
     """
     inputs = Inputs(spark, base_dir)
-    out = out or work_path(spark, "games")
+    out = out or run_path(spark, "games")
     tagged = tag_kind(inputs.regular_games, inputs.tourney_games)
     checked = game_problems(tagged, inputs.teams)
     (checked.where(F.col("Reason").isNotNull())
-     .write.mode("overwrite").partitionBy("Season").parquet(out + "_quarantine"))
-    clean_games_from(tagged, inputs.teams).write.mode("overwrite").partitionBy("Season").parquet(out)
+     .write.partitionBy("Season").parquet(out + "_quarantine"))
+    clean_games_from(tagged, inputs.teams).write.partitionBy("Season").parquet(out)
     return _read_clean(spark, out)
 
 
@@ -105,11 +107,11 @@ def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2
     the table as a one-row log.
     """
     inputs = Inputs(spark, base_dir)
-    out = out or work_path(spark, "games_upsert")
+    out = out or run_path(spark, "games_upsert")
     tagged = tag_kind(inputs.regular_games, inputs.tourney_games)
     t = F.to_timestamp(F.lit(cutoff))
     clean_games_from(tagged.where(F.col("LoadedAt") <= t), inputs.teams) \
-        .write.mode("overwrite").partitionBy("Season").parquet(out)
+        .write.partitionBy("Season").parquet(out)
     merge_batch_into(spark, out, tagged.where(F.col("LoadedAt") > t), inputs.teams)
     return _read_clean(spark, out)
 
@@ -121,7 +123,7 @@ def merge_batch_into(spark: SparkSession, path: str, batch: DataFrame, teams: Da
     replaced game counts are logged next to the table.
     """
     log = upsert_partitions(spark, path, clean_games_from(batch, teams), ["GameID"], ["Season"], "LoadedAt")
-    spark.createDataFrame([log]).write.mode("overwrite").json(path + "_merge_log")
+    spark.createDataFrame([log]).write.json(f"{path}_merge_log/{uuid.uuid4().hex}")
     return log
 
 
@@ -141,11 +143,11 @@ def clean_seeds(seeds: DataFrame) -> DataFrame:
 
 def ingest_tourney_seeds(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    out = out or work_path(spark, "seeds")
+    out = out or run_path(spark, "seeds")
     bad = inputs.seeds.where(seed_parts(F.col("Seed"))["SeedNum"].isNull())
     bad.select("Season", "TeamID", F.col("Seed").alias("RawSeed")) \
-        .write.mode("overwrite").parquet(out + "_quarantine")
-    clean_seeds(inputs.seeds).write.mode("overwrite").parquet(out)
+        .write.parquet(out + "_quarantine")
+    clean_seeds(inputs.seeds).write.parquet(out)
     return spark.read.parquet(out).select(
         F.col("Season").cast("int"), F.col("TeamID").cast("bigint"), "Seed", "Region",
         F.col("SeedNum").cast("int"), F.col("PlayIn").cast("boolean"))
@@ -178,8 +180,8 @@ def full_rank_ordinals(ordinals: DataFrame, full_rank: int = 351) -> DataFrame:
 def ingest_rank_ordinals(spark: SparkSession, base_dir: str, out: str | None = None,
                          opts: Options = Options()) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    out = out or work_path(spark, "ranks")
-    full_rank_ordinals(inputs.ordinals, opts.full_rank).write.mode("overwrite") \
+    out = out or run_path(spark, "ranks")
+    full_rank_ordinals(inputs.ordinals, opts.full_rank).write \
         .partitionBy("Season").parquet(out)
     return spark.read.parquet(out).select(
         F.col("Season").cast("int"), F.col("RankingDayNum").cast("int"), "SystemName",
@@ -207,6 +209,6 @@ def malformed_matchups(submission: DataFrame) -> DataFrame:
 
 def parse_matchup_list(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    out = out or work_path(spark, "matchups")
-    malformed_matchups(inputs.submission).write.mode("overwrite").parquet(out + "_quarantine")
+    out = out or run_path(spark, "matchups")
+    malformed_matchups(inputs.submission).write.parquet(out + "_quarantine")
     return parse_matchups(inputs.submission, seed_numbers(inputs.seeds))

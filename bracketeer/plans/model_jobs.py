@@ -35,7 +35,7 @@ from bracketeer.plans.model import (
     predict,
 )
 from bracketeer.schemas import FEATURES
-from bracketeer.session import work_path
+from bracketeer.session import run_path
 from bracketeer.sources.tables import write_predictions_csv
 
 FIRST_BACKTEST = 2008
@@ -65,7 +65,7 @@ def score_matchups(spark: SparkSession, base_dir: str, opts: Options = Options()
                    out: str | None = None) -> DataFrame:
     """Train on the walk-forward seasons and score every listed matchup.
 
-    Writes ``ID,Pred`` as CSV with a header (a rerun replaces the folder) and
+    Writes ``ID,Pred`` as CSV with a header into a new folder per run and
     returns the scored rows.  With ``opts.predict_year`` before the
     competition year this is a validation run instead; see :func:`backtest`.
     """
@@ -74,7 +74,7 @@ def score_matchups(spark: SparkSession, base_dir: str, opts: Options = Options()
     fitted, rows = _fit(spark, base_dir, opts)
     scored = predict(fitted, rows, opts, own_bounds=not opts.corrected) \
         .select("ID", F.col("P1").alias("Pred")).checkpoint(eager=True)
-    write_predictions_csv(scored, out or work_path(spark, f"predictions_{opts.preset}"))
+    write_predictions_csv(scored, out or run_path(spark, f"predictions_{opts.preset}"))
     return scored
 
 
@@ -94,7 +94,7 @@ def prediction_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_model_job(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Coefficient per scaled feature plus the intercept and the chosen C; the model is saved."""
     fitted, _ = _fit(spark, base_dir, opts)
-    fitted.model.write().overwrite().save(work_path(spark, f"model_{opts.preset}"))
+    fitted.model.write().save(run_path(spark, f"model_{opts.preset}"))
     return coefficients(fitted, spark)
 
 

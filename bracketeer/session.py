@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder for one run's output of ``name``.
+
+    Batch jobs write every run to a fresh folder, so a rerun never deletes
+    what an earlier run wrote.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return work_path(spark, name, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder, e.g. ``work_path(spark, 'games')``."""
     return os.path.join(checkpoint_root(spark), "tables", *parts)

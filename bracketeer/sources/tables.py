@@ -43,6 +43,6 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_predictions_csv(df: DataFrame, path: str) -> str:
-    """Write ``ID,Pred`` as CSV with a header; a rerun replaces the folder."""
-    df.select("ID", "Pred").write.mode("overwrite").option("header", True).csv(path)
+    """Write ``ID,Pred`` as CSV with a header into a new folder (an existing one is never replaced)."""
+    df.select("ID", "Pred").write.option("header", True).csv(path)
     return path

@@ -25,5 +25,5 @@ def test_rank_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_season_filter_reaches_rank_scan(spark, small_dir):
     b = FeatureBuilder(Inputs(spark, small_dir), Options(), 2018, 2018)
-    plan = _plan(b.ranks())
+    plan = _plan(b.rank_plan())
     assert "PushedFilters: [IsNotNull(Season), GreaterThanOrEqual(Season,2018), LessThanOrEqual(Season,2018)" in plan
