@@ -20,7 +20,7 @@ from bracketeer.plans.features import (
     matchup_features_for,
     training_set,
 )
-from bracketeer.plans.history import HISTORY_COLUMNS, attach_seeds, history_of, order_key
+from bracketeer.plans.history import HISTORY_COLUMNS, attach_seeds, history_of
 from bracketeer.plans.ingest import (
     current_games,
     distinct_ranks,

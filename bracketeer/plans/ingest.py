@@ -87,17 +87,6 @@ def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = No
     return _read_clean(spark, out)
 
 
-def upsert_games(stored: DataFrame, batch: DataFrame, teams: DataFrame) -> DataFrame:
-    """Merge a batch of raw records (with ``Kind``) into a clean games table.
-
-    Valid batch records compete with the stored version of their game; the
-    latest ``LoadedAt`` wins.  Replaying a batch changes nothing, and games
-    absent from the batch keep their stored row.
-    """
-    fresh = clean_games_from(batch, teams)
-    return latest_version(stored.select(*CLEAN_GAME_COLUMNS).unionByName(fresh), ["GameID"], "LoadedAt")
-
-
 def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2018-01-01 00:00:00",
                             out: str | None = None) -> DataFrame:
     """Store the games known at ``cutoff``, then merge every later record in place.

@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.operators.scaling import min_max_scale
 from bracketeer.options import CORRECTED, Options
 from bracketeer.plans.features import (
     PREDICTION_COLUMNS,
@@ -27,7 +26,6 @@ from bracketeer.plans.inputs import Inputs
 from bracketeer.plans.model import (
     FittedModel,
     accuracy_expr,
-    assemble,
     coefficients,
     fit_matchup_model,
     folds_for,
@@ -248,9 +246,3 @@ def feature_drift_train_vs_predict(spark: SparkSession, base_dir: str, opts: Opt
                      F.col(f"{c}.mx").cast("double").alias(f"{prefix}Max")) for c in FEATURES])))
 
     return stats(train, "Train").join(stats(pred, "Predict"), "Feature")
-
-
-def scaled_training(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
-    first, last = opts.train_seasons
-    train = training_set(_builder(spark, base_dir, opts, first, last), first, last)
-    return assemble(min_max_scale(train, FEATURES, eps=opts.eps))

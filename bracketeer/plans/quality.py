@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.functions.codes import seed_number
 from bracketeer.operators.groups import latest_version
 from bracketeer.plans.ingest import GAME_COLUMNS, current_games, seed_numbers, tag_kind
 from bracketeer.plans.inputs import Inputs
@@ -112,7 +111,3 @@ def unseeded_game_losses(spark: SparkSession, base_dir: str) -> DataFrame:
         ).withColumn("Kind", F.lit(kind))
         out = agg if out is None else out.unionByName(agg)
     return out.select("Season", "Kind", "Games", "Dropped", "UnseededWinners")
-
-
-def unreadable_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Inputs(spark, base_dir).seeds.where(seed_number(F.col("Seed")).isNull())

@@ -47,14 +47,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
-    if not root:
+    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    if not sc.getCheckpointDir():
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="bracketeer-")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bracketeer-"))
+    return sc.getCheckpointDir()
 
 
 def run_path(spark: SparkSession, name: str) -> str:

@@ -1,7 +1,7 @@
 """Physical-plan checks: no Python in the hot path, pruned and filtered scans."""
 
 from bracketeer.options import Options
-from bracketeer.plans.features import FeatureBuilder, matchup_features_for
+from bracketeer.plans.features import FeatureBuilder
 from bracketeer.plans.feature_jobs import consensus_rank_job
 from bracketeer.plans.inputs import Inputs
 
