@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,10 +81,16 @@ def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = No
     inputs = Inputs(spark, base_dir)
     out = out or run_path(spark, "games")
     tagged = tag_kind(inputs.regular_games, inputs.tourney_games)
-    checked = game_problems(tagged, inputs.teams)
-    (checked.where(F.col("Reason").isNotNull())
-     .write.partitionBy("Season").parquet(out + "_quarantine"))
-    clean_games_from(tagged, inputs.teams).write.partitionBy("Season").parquet(out)
+    # Both outputs read the checked records: evaluate the checks once.
+    checked = game_problems(tagged, inputs.teams).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("Reason").isNotNull()).write.partitionBy("Season").parquet(out + "_quarantine")
+        valid = checked.where(F.col("Reason").isNull()).drop("Reason")
+        current = latest_version(valid, ["GameID"], "LoadedAt")
+        current.withColumn("WLoc", clean_venue(F.col("WLoc"))).select(*CLEAN_GAME_COLUMNS) \
+            .write.partitionBy("Season").parquet(out)
+    finally:
+        checked.unpersist()
     return _read_clean(spark, out)
 
 
