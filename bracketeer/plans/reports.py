@@ -161,7 +161,11 @@ def rank_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     games = clean_games(inputs).where(F.col("Kind") == "tourney").select("GameID", "Season", "DayNum",
                                                                          "WTeamID", "LTeamID")
-    ranks = distinct_ranks(inputs.ordinals)
+    # Only ranks of teams in those games matter; exact repeats need no removal
+    # here, because copies of the latest row carry the same rank.
+    players = games.select("Season", F.col("WTeamID").alias("TeamID")).unionByName(
+        games.select("Season", F.col("LTeamID").alias("TeamID"))).distinct()
+    ranks = inputs.ordinals.join(players, ["Season", "TeamID"], "left_semi")
     sides = []
     for side in ("W", "L"):
         left = games.select("GameID", "Season", "DayNum", F.col(f"{side}TeamID").alias("TeamID"))
