@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from bracketeer.schemas import SCHEMAS
 
 
-def _bind(df: DataFrame, name: str) -> DataFrame:
+def bind(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast the columns of table ``name`` by name."""
     missing = [c for c, _ in SCHEMAS[name] if c not in df.columns]
     if missing:
         raise ValueError(f"table {name!r} lacks columns {missing}")
@@ -29,7 +30,7 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with the fixed schema of ``name``."""
-    return _bind(spark.read.parquet(table_path(base_dir, name)), name)
+    return bind(spark.read.parquet(table_path(base_dir, name)), name)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -39,7 +40,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     strings and each expected column is selected and cast explicitly.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return _bind(raw, name)
+    return bind(raw, name)
 
 
 def write_predictions_csv(df: DataFrame, path: str) -> str:
