@@ -82,3 +82,22 @@ def test_approx_median_rank_rule(spark, small_dir):
         n, v = len(vals), row.MedianRank
         assert row.Ranks == n and v in vals
         assert (vals < v).sum() <= 0.51 * n + 1 and (vals <= v).sum() >= 0.49 * n
+
+
+def test_approx_metric_quantiles_rule(spark, small_dir):
+    from bracketeer.functions.metrics import add_box_score_metrics
+    from bracketeer.plans.history import history_of
+
+    got = {r.Season: r for r in approx.approx_metric_quantiles(spark, small_dir).collect()}
+    h = add_box_score_metrics(history_of(reports.Inputs(spark, small_dir)), ["Pts", "PIE"]) \
+        .select("Season", "Team1_Pts", "Team1_PIE").toPandas()
+    for season, grp in h.groupby("Season"):
+        r = got[season]
+        assert r.Rows == len(grp)
+        for name, col in (("Pts", "Team1_Pts"), ("PIE", "Team1_PIE")):
+            vals = grp[col].dropna().to_numpy()
+            n = len(vals)
+            for q in (0.1, 0.5, 0.9):
+                v = getattr(r, f"{name}_p{int(q * 100)}")
+                assert v in vals
+                assert (vals < v).sum() <= (q + 0.01) * n + 1 and (vals <= v).sum() >= (q - 0.01) * n
