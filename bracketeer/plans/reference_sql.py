@@ -472,6 +472,16 @@ SELECT target_season, TeamID1 AS TeamID, count(*) AS Rows, avg(Team1_Pts) AS Pts
        avg(Team1_PIE) FILTER (WHERE Season >= target_season - 2) AS PIE_mean2
 FROM hs GROUP BY 1, 2"""
 
+RECENT_FORM_SQL = f"""WITH {CLEAN_GAMES.strip()},
+m AS (SELECT *, {_metrics('W', 'L')['NetRtg']} AS wn FROM clean_games WHERE Kind = 'regular' AND DayNum <= 132),
+l AS (SELECT Season, GameID, DayNum, WTeamID AS TeamID, true AS Win, wn AS NetRtg FROM m
+      UNION ALL SELECT Season, GameID, DayNum, LTeamID, false, -wn FROM m),
+k AS (SELECT *, row_number() OVER (PARTITION BY Season, TeamID ORDER BY DayNum DESC, GameID DESC) AS n FROM l)
+SELECT Season, TeamID, count(*) AS Games, count(*) FILTER (WHERE Win) AS Wins,
+       CAST(count(*) FILTER (WHERE Win) AS DOUBLE) / count(*) AS WinRate, avg(NetRtg) AS NetRtg,
+       max(DayNum) AS LastDay
+FROM k WHERE n <= 10 GROUP BY 1, 2"""
+
 # Query name -> SQL stating its result.
 ORACLES = {
     "ingest_game_results": INGEST_GAME_RESULTS_SQL,
@@ -512,4 +522,5 @@ ORACLES = {
     "top_teams_by_net_rating": TOP_TEAMS_BY_NET_RATING_SQL,
     "rank_seed_agreement": RANK_SEED_AGREEMENT_SQL,
     "rank_as_of_game": RANK_AS_OF_GAME_SQL,
+    "recent_form": RECENT_FORM_SQL,
 }

@@ -251,3 +251,30 @@ def season_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         out = out.join(t, "Season", "left")
     counts = ["RegularGames", "TourneyGames", "Teams", "SeededTeams", "RankRows", "Systems"]
     return out.select("Season", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def recent_form(spark: SparkSession, base_dir: str, last_games: int = 10, last_day: int = 132) -> DataFrame:
+    """Each team's form going into the tournament: its last ``last_games`` regular-season
+    games up to ``last_day`` (latest first, ties by GameID): games, wins, win rate, mean net
+    rating (games with a rating) and the day of its last game."""
+    g = _games(spark, base_dir).where((F.col("Kind") == "regular") & (F.col("DayNum") <= last_day))
+
+    def c(side: str, n: str) -> F.Column:
+        return F.col(side + n).cast("double")
+
+    def raw_pos(side: str) -> F.Column:
+        return 0.96 * (c(side, "FGA") + c(side, "TO") + F.lit(0.44) * c(side, "FTA") - c(side, "OR"))
+
+    pos = (raw_pos("W") + raw_pos("L")) / 2
+    off_w = 100 * F.try_divide(2 * c("W", "FGM") + c("W", "FGM3") + c("W", "FTM"), pos)
+    off_l = 100 * F.try_divide(2 * c("L", "FGM") + c("L", "FGM3") + c("L", "FTM"), pos)
+    lines = g.select("Season", "GameID", "DayNum", F.inline(F.array(
+        F.struct(F.col("WTeamID").alias("TeamID"), F.lit(True).alias("Win"), (off_w - off_l).alias("NetRtg")),
+        F.struct(F.col("LTeamID").alias("TeamID"), F.lit(False).alias("Win"), (off_l - off_w).alias("NetRtg")))))
+    w = Window.partitionBy("Season", "TeamID").orderBy(F.col("DayNum").desc(), F.col("GameID").desc())
+    # row_number <= k plans a partial group limit before the shuffle.
+    recent = lines.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= last_games)
+    return recent.groupBy("Season", "TeamID").agg(
+        F.count(F.lit(1)).alias("Games"), F.count(F.when(F.col("Win"), 1)).alias("Wins"),
+        (F.count(F.when(F.col("Win"), 1)) / F.count(F.lit(1))).alias("WinRate"),
+        F.avg("NetRtg").alias("NetRtg"), F.max("DayNum").alias("LastDay"))

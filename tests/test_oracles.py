@@ -47,6 +47,7 @@ JOBS = {
     "top_teams_by_net_rating": reports.top_teams_by_net_rating,
     "rank_seed_agreement": reports.rank_seed_agreement,
     "rank_as_of_game": reports.rank_as_of_game,
+    "recent_form": reports.recent_form,
 }
 
 
