@@ -1,9 +1,10 @@
 """Job parameters and the two behaviour presets.
 
-``reference`` reproduces the original prediction job value for value, including
-its order-dependent row picks and its join and renaming slips.  ``corrected``
-keeps every game, averages instead of picking single rows and scales prediction
-rows with the training bounds.  Both presets attach matchup seeds by
+``classic`` computes the established feature rules value for value, including
+their order-dependent single-row picks, the inner join on the loser's seed and
+the missing ``Team1_PF`` on loser views.  ``corrected`` keeps every game,
+averages instead of picking single rows and scales prediction rows with the
+training bounds.  Both presets attach matchup seeds by
 (season, team), return P(Team1 wins) and yield NULL for a zero denominator.
 """
 
@@ -36,8 +37,8 @@ class Options:
     c_grid_size: int = 10
     c_min_exp: float = -4.0
     c_max_exp: float = 4.0
-    # "reference" or "corrected".
-    preset: str = "reference"
+    # "classic" or "corrected".
+    preset: str = "classic"
     # Solver settings for MLlib's L-BFGS.
     max_iter: int = 300
     tol: float = 1e-9
@@ -68,5 +69,5 @@ class Options:
         return replace(self, **kw)
 
 
-REFERENCE = Options()
+CLASSIC = Options()
 CORRECTED = Options(preset="corrected")

@@ -233,7 +233,7 @@ IMPUTED_COLS = FEATURE_COLS[4:]
 
 
 def _features(matchups_cte: str, first: int, last: int, keys: str) -> str:
-    """Raw features joined the reference way, then gaps filled per target season."""
+    """Raw features joined the classic way, then gaps filled per target season."""
     side_cols = {s: ", ".join(f"p.{m}{x} AS Team{s}_{m}{x}" for m in ("Pts", "PIE") for x in ("_mean", "_last", "_mean2"))
                  for s in (1, 2)}
     fill = ", ".join(f"coalesce(r.{c}, avg(r.{c}) OVER (PARTITION BY r.target_season)) AS {c}" for c in IMPUTED_COLS)

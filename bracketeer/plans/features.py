@@ -1,7 +1,6 @@
 """Head-to-head records, team profiles, consensus ranks and the 18 model features.
 
-The original job rebuilt every feature once per target season with a loop.
-Here every target season is computed in one plan:
+Every target season is computed in one plan, with no loop over seasons:
 
 1. History is aggregated once per (pair, Season): row count, wins, and the
    pair's first row of that season in history order (a struct ``min``, which
@@ -58,7 +57,7 @@ def head_to_head(summary: DataFrame, first_target: int, last_target: int, correc
     Result_mean, Result_last and ``F``, the pair's first earlier history row.
 
     ``Result_last`` is the result of the pair's first meeting of the season
-    before the target (reference) or the mean over that season (corrected),
+    before the target (classic) or the mean over that season (corrected),
     falling back to ``Result_mean`` when they did not meet that season.
     """
     e = expand_to_targets(summary, first_target, last_target)
@@ -76,7 +75,7 @@ def head_to_head(summary: DataFrame, first_target: int, last_target: int, correc
 
 def side_profiles(h2h: DataFrame, side: int, metrics: Sequence[str],
                   windows: Mapping[str, int] = WINDOWS) -> DataFrame:
-    """Reference profiles of one side from the first row ``F`` of each pair.
+    """Classic profiles of one side from the first row ``F`` of each pair.
 
     Per (target_season, team on ``side``): Rows (pairs), ``m_mean`` over the
     pairs' first rows (NULLs skipped), and for each window the value on the

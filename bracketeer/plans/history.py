@@ -5,7 +5,7 @@ tournament game, 2 for a regular one, ``Result`` 1.0) and the loser's view
 (``Block`` 1 or 3, ``Result`` 0.0).  Both views come out of one pass over the
 games with ``inline(array(winner_view, loser_view))``.
 
-The ``reference`` preset reproduces the original job: the loser's seed is
+The ``classic`` preset follows the established rules: the loser's seed is
 attached with an inner join (games with an unseeded loser vanish) and the
 loser view has no ``Team1_PF``.  The ``corrected`` preset keeps every game and
 maps ``LPF`` on the loser view.
@@ -35,7 +35,7 @@ def attach_seeds(games: DataFrame, seed_nums: DataFrame, kind: str, opts: Option
                  unseeded_winner: int | None = None) -> DataFrame:
     """Append ``WSeed`` and ``LSeed`` (seed numbers that Season).
 
-    The loser's seed is an inner join in the reference preset, a left join
+    The loser's seed is an inner join in the classic preset, a left join
     when corrected.  Regular-season gaps take ``unseeded_winner`` (default:
     the default seed); tournament gaps stay NULL.
     """
@@ -58,7 +58,7 @@ def _views(block_win: int, opts: Options) -> F.Column:
         for c in BOX_COUNTS:
             v = F.col(me + c)
             if me == "L" and c == "PF" and not opts.corrected:
-                # The original renaming misses LPF, so the loser view has no Team1_PF.
+                # Classic rule: the loser view carries no Team1_PF (LPF is not mapped).
                 v = F.lit(None).cast("int")
             fields.append(v.alias(f"Team1_{c}"))
         for c in BOX_COUNTS:

@@ -6,7 +6,7 @@ import pytest
 from oracle import diff
 
 from bracketeer.plans import feature_jobs as fj, ingest, quality, reports
-from bracketeer.plans.reference_sql import ORACLES
+from bracketeer.plans.check_sql import ORACLES
 
 JOBS = {
     "ingest_game_results": ingest.ingest_game_results,
