@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
@@ -105,7 +106,9 @@ def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2
     inputs = Inputs(spark, base_dir)
     out = out or run_path(spark, "games_upsert")
     tagged = tag_kind(inputs.regular_games, inputs.tourney_games)
-    t = F.to_timestamp(F.lit(cutoff))
+    # The cutoff is a UTC instant, whatever the session time zone.
+    instant = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
+    t = F.timestamp_micros(F.lit(int(instant.timestamp() * 1_000_000)))
     clean_games_from(tagged.where(F.col("LoadedAt") <= t), inputs.teams) \
         .write.partitionBy("Season").parquet(out)
     merge_batch_into(spark, out, tagged.where(F.col("LoadedAt") > t), inputs.teams)
