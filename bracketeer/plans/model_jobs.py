@@ -177,12 +177,20 @@ def backtest_prediction_preview(spark: SparkSession, base_dir: str, held_out: in
     return ordered.offset(1).limit(19).select("GameID", "Block", "Result", "P0", "P1")
 
 
-def _many(bt: Backtester, runs: list[tuple[int, int]], opts: Options) -> list[DataFrame]:
+def _many(bt: Backtester, runs: list[tuple[int, int]], opts: Options) -> list[DataFrame | None]:
+    """Run several backtests concurrently; a window whose training rows lack a
+    feature entirely cannot be fit and yields None instead of stopping the rest."""
     outer = max(1, min(len(runs), opts.parallelism // 2))
+
+    def one(run: tuple[int, int]) -> DataFrame | None:
+        try:
+            return bt.run(run[0], run[1], inner).checkpoint(eager=True)
+        except ValueError:
+            return None
+
     with ThreadPoolExecutor(max_workers=opts.parallelism) as inner, \
             ThreadPoolExecutor(max_workers=outer) as pool:
-        futures = [pool.submit(lambda r: bt.run(r[0], r[1], inner).checkpoint(eager=True), r) for r in runs]
-        return [f.result() for f in futures]
+        return [f.result() for f in [pool.submit(one, r) for r in runs]]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -192,24 +200,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def walk_forward_predictions(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
+def walk_forward_predictions(spark: SparkSession, base_dir: str,
+                             opts: Options = Options()) -> tuple[DataFrame, DataFrame]:
     first_target = FIRST_BACKTEST - 1 - opts.train_offset
     first_target = max(first_target, opts.first_year + 1)
     bt = Backtester(spark, base_dir, opts, first_target, FIRST_BACKTEST, LAST_BACKTEST)
     runs = [(v, max(first_target, _default_first(v, opts))) for v in range(FIRST_BACKTEST, LAST_BACKTEST + 1)]
-    return _union(_many(bt, runs, opts))
+    done = [f for f in _many(bt, runs, opts) if f is not None]
+    if not done:
+        raise ValueError("no backtest season could be fit")
+    return _union(done), bt.tests
 
 
 def walk_forward_backtest_all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log loss and accuracy of every tournament season, each trained on earlier seasons only."""
-    p = walk_forward_predictions(spark, base_dir)
-    return p.groupBy(F.col("Season").cast("int").alias("Season")).agg(
-        F.count(F.lit(1)).alias("Rows"), log_loss_expr().alias("LogLoss"), accuracy_expr().alias("Accuracy"))
+    """Log loss and accuracy of every tournament season, each trained on earlier seasons only.
+
+    A season whose training window cannot be fit keeps its row with NULL metrics."""
+    p, tests = walk_forward_predictions(spark, base_dir)
+    scored = p.groupBy(F.col("Season").cast("int").alias("Season")).agg(
+        log_loss_expr().alias("LogLoss"), accuracy_expr().alias("Accuracy"))
+    rows = tests.groupBy(F.col("target_season").cast("int").alias("Season")).agg(F.count(F.lit(1)).alias("Rows"))
+    return rows.join(scored, "Season", "left").select("Season", "Rows", "LogLoss", "Accuracy")
 
 
 def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per probability band: rows, mean prediction and observed win rate of all backtest rows."""
-    p = walk_forward_predictions(spark, base_dir)
+    p, _ = walk_forward_predictions(spark, base_dir)
     band = F.least(F.floor(F.col("P1") * 10), F.lit(9)).cast("int")
     return p.groupBy(band.alias("Band")).agg(
         F.count(F.lit(1)).alias("Rows"), F.avg("P1").alias("MeanPred"), F.avg("Result").alias("WinRate"))
@@ -224,6 +240,12 @@ def training_window_sweep(spark: SparkSession, base_dir: str, held_out: int = 20
     frames = _many(bt, [(held_out, held_out - k) for k in ks], opts)
     rows = []
     for k, f in zip(ks, frames):
+        if f is None:
+            # This window cannot be fit: report its size with no log loss.
+            n = bt.train_all.where(F.col("target_season").between(held_out - k, held_out - 1))
+            rows.append(n.groupBy().agg(F.lit(k).alias("Seasons"), F.lit(held_out - k).alias("FirstSeason"),
+                                        F.count(F.lit(1)).alias("Rows"), F.lit(None).cast("double").alias("LogLoss")))
+            continue
         rows.append(f.groupBy().agg(F.lit(k).alias("Seasons"), F.lit(held_out - k).alias("FirstSeason"),
                                     F.first("TrainRows").cast("bigint").alias("Rows"),
                                     log_loss_expr().alias("LogLoss")))
