@@ -68,7 +68,8 @@ def current_games(raw: DataFrame) -> DataFrame:
     return latest_version(raw.select(*GAME_COLUMNS), ["GameID"], "LoadedAt")
 
 
-def _read_clean(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_games(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written clean games table with its fixed column order and types."""
     return spark.read.parquet(path).select(
         *[F.col(c).cast(t).alias(c) for c, t in GAME_FIELDS], F.col("Kind"))
 
@@ -92,7 +93,7 @@ def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = No
             .write.partitionBy("Season").parquet(out)
     finally:
         checked.unpersist()
-    return _read_clean(spark, out)
+    return read_clean_games(spark, out)
 
 
 def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2018-01-01 00:00:00",
@@ -112,7 +113,7 @@ def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2
     clean_games_from(tagged.where(F.col("LoadedAt") <= t), inputs.teams) \
         .write.partitionBy("Season").parquet(out)
     merge_batch_into(spark, out, tagged.where(F.col("LoadedAt") > t), inputs.teams)
-    return _read_clean(spark, out)
+    return read_clean_games(spark, out)
 
 
 def merge_batch_into(spark: SparkSession, path: str, batch: DataFrame, teams: DataFrame) -> dict:
