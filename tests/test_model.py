@@ -107,3 +107,18 @@ def test_fold_allocation_matches_positions():
 def test_choose_c_prefers_smaller_on_ties():
     assert choose_c([(10.0, 0.7), (0.1, 0.7), (1.0, 0.6)]) == 0.1
     assert choose_c([(10.0, 0.8), (0.1, 0.7)]) == 10.0
+
+
+def test_gap_filling_falls_back_to_training_means(spark):
+    from bracketeer.plans.model import feature_means, fill_gaps, require_complete
+
+    cols = ["a", "b"]
+    train = spark.createDataFrame([(1.0, 2.0), (3.0, None)], "a double, b double")
+    rows = spark.createDataFrame([(None, None), (5.0, None)], "a double, b double")
+    train_means = feature_means(train, cols)
+    require_complete(train_means, cols)
+    filled = fill_gaps(fill_gaps(rows, feature_means(rows, cols), cols), train_means, cols).collect()
+    # a: the rows' own mean (5); b: no value in the rows, so the training mean (2).
+    assert sorted((r.a, r.b) for r in filled) == [(5.0, 2.0), (5.0, 2.0)]
+    with pytest.raises(ValueError, match="b"):
+        require_complete(feature_means(rows, cols), cols)
