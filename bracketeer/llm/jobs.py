@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import bpe, exact, mixing, simhash
+from bracketeer.llm import bpe, exact, mixing, simhash, warc
 from bracketeer.operators.folds import positional_index
-from bracketeer.session import checkpoint_root
+from bracketeer.session import checkpoint_root, run_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,12 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     found = bpe.tokenize(_table(spark, base_dir, "documents"), bpe.read_ranks(), decode=True)
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their records."""
+    path = run_path(spark, "page_archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), path, "page_id", "url", "html")
+    return warc.read_archives(spark, path, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), F.col("target_uri").alias("url"), "problem")
