@@ -2,18 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import bpe, exact, mixing, simhash, warc
+from bracketeer.llm import additive_model, bpe, exact, kneser_ney, line_alignment, mixing, simhash, surrogates, warc
 from bracketeer.operators.folds import positional_index
 from bracketeer.session import checkpoint_root, run_path
 
 
+ACCEPTED = 0.3  # the least score for a predicted label of 1
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document's label is kept from training, by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def _judged(scores: DataFrame, kept: Column) -> DataFrame:
+    return scores.select("doc_id", kept.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document, how likely its text is good, learnt from the labels that are not held out."""
+    kept = held_out(5, 0)
+    model = additive_model.fit_quality(docs, labels.where(~kept).select("doc_id", F.col("quality").alias("label")))
+    return _judged(additive_model.score_quality(docs, model), kept)
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the probability that its text is good."""
+    return judge_quality(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def text_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the probability that its text is toxic."""
+    docs, kept = _table(spark, base_dir, "documents"), held_out(4, 2)
+    labels = _table(spark, base_dir, "labels").where(~kept).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(kneser_ney.score_toxicity(docs, kneser_ney.fit_toxicity(docs, labels)), kept)
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays, the size of its group and the text's digest."""
     docs = _table(spark, base_dir, "documents")
@@ -61,3 +94,17 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read_archives(spark, path, payloads=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), F.col("target_uri").alias("url"), "problem")
+
+
+def private_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its text with surrogates for personal data and secrets.
+
+    The environment's SURROGATE_KEY is the secret that surrogates follow from.
+    """
+    key = os.environ.get("SURROGATE_KEY", "surrogates").encode()
+    return surrogates.replace_entities(_table(spark, base_dir, "documents"), key)
+
+
+def shared_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its text without the passages that an earlier document has."""
+    return line_alignment.remove_shared_passages(_table(spark, base_dir, "documents"))
