@@ -9,37 +9,21 @@ costs one more hash and never changes a result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketeer.llm.bitmaps import bitmap, mark
 from bracketeer.session import checkpoint_root
 
-BITMAP_WORDS = 1 << 16
-
-
-def _word(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS))
-
-
-def _bit(key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 32), F.lit(64)).cast("int")
-
 
 def _repeated(keys: DataFrame) -> DataFrame:
-    """A bitmap, at most ``BITMAP_WORDS`` rows of 64 bits, of the keys that occur more than once."""
-    key = F.col("key")
-    return (
-        keys.groupBy("key").count().where("count > 1")
-        .groupBy(_word(key).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, {})".format(
-            "cast(pmod(shiftright(xxhash64(key), 32), 64) as int)"))).alias("_bits"))
-    )
+    """A bitmap of the keys that occur more than once."""
+    return bitmap(keys.groupBy("key").count().where("count > 1"))
 
 
-def _among(rows: DataFrame, key: str, bitmap: DataFrame) -> DataFrame:
+def _among(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
     """The rows, with ``key`` set to null where the bitmap says that it occurs once."""
-    marked = rows.join(F.broadcast(bitmap), _word(F.col(key)) == F.col("_word"), "left")
-    shared = F.coalesce(F.getbit("_bits", _bit(F.col(key))), F.lit(0)) == 1
-    return marked.withColumn(key, F.when(shared, F.col(key))).drop("_word", "_bits")
+    return mark(rows, key, bits, "_shared").withColumn(key, F.when(F.col("_shared"), F.col(key))).drop("_shared")
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketeer.llm.bitmaps import bitmap, mark
 from bracketeer.llm.texts import map_batches
 from bracketeer.session import checkpoint_root
 
@@ -139,7 +140,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     checkpoint_root(docs.sparkSession)
     labels = labels.where(F.col("label").isNotNull()).select(id_col, "label")
     for_line = F.pmod(F.xxhash64(id_col), F.lit(10)) == 0
-    texts = docs.select(id_col, F.col(text_col).alias("text"))
+    texts = mark(docs.select(id_col, F.col(text_col).alias("text")), id_col, bitmap(labels.select(F.col(id_col).alias("key"))),
+                 "labelled").where("labelled").drop("labelled")  # so that few other texts are shuffled
     model = RatioModel(_table(log_ratios(texts.join(labels.where(~for_line), id_col))))
     few = labels.where(for_line).orderBy(F.xxhash64(id_col), id_col).limit(MOST_CALIBRATION)
     rows = texts.join(F.broadcast(few), id_col).select(F.struct(id_col, "label").alias("row"), "text")
