@@ -39,21 +39,23 @@ def keep_groups(df: DataFrame, key: Sequence[str], predicate_of_aggregate: Colum
 
     ``agg`` is computed per key (one small row per group), filtered with
     ``predicate_of_aggregate`` (which refers to the alias ``_agg``) and joined
-    back as a left-semi join.
+    back as a broadcast left-semi join, so the rows themselves are not
+    shuffled by a key that may be hot.  Use it where few groups exist, such as
+    ranking systems.
     """
     groups = df.groupBy(*key).agg(agg.alias("_agg")).where(predicate_of_aggregate).select(*key)
-    return df.join(groups, list(key), "left_semi")
+    return df.join(F.broadcast(groups), list(key), "left_semi")
 
 
 def fill_with_group_mean(df: DataFrame, group: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Replace NULLs in ``cols`` by that column's mean within its group.
 
-    The means are one row per group; that table is joined back (broadcast
-    when AQE finds it small), and a column that is NULL on a whole group
-    stays NULL.
+    The means are one row per group and are broadcast, so rows are not
+    shuffled by a group that may hold most of them; use it where few groups
+    exist, such as seasons.  A column that is NULL on a whole group stays NULL.
     """
     means = df.groupBy(*group).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-    out = df.join(means, list(group), "left")
+    out = df.join(F.broadcast(means), list(group), "left")
     return out.select(
         *[F.coalesce(F.col(c), F.col(f"_m_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
     )

@@ -13,8 +13,7 @@ from bracketeer.plans.ingest import clean_games, full_rank_ordinals
 from bracketeer.plans.inputs import Inputs
 from bracketeer.plans.reports import team_lines
 
-# Relative standard deviation of the distinct-count sketch, and quantile-sketch accuracy.
-DISTINCT_RSD = 0.01
+# Accuracy of the quantile sketch.
 QUANTILE_ACCURACY = 10000
 
 
@@ -22,7 +21,7 @@ def approx_distinct_opponents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season and team: exact game count and approximate distinct opponents."""
     lines = team_lines(clean_games(Inputs(spark, base_dir)))
     return lines.groupBy("Season", "TeamID").agg(
-        F.count(F.lit(1)).alias("Games"), F.approx_count_distinct("OppID", DISTINCT_RSD).alias("Opponents"))
+        F.count(F.lit(1)).alias("Games"), F.hll_sketch_estimate(F.hll_sketch_agg("OppID")).alias("Opponents"))
 
 
 def approx_median_consensus_rank(spark: SparkSession, base_dir: str, full_rank: int = 351) -> DataFrame:

@@ -63,6 +63,11 @@ def clean_games(inputs: Inputs) -> DataFrame:
     return clean_games_from(tag_kind(inputs.regular_games, inputs.tourney_games), inputs.teams)
 
 
+def clean_tourney_games(inputs: Inputs) -> DataFrame:
+    """The clean tournament games; the far larger regular-season feed is not read."""
+    return clean_games_from(inputs.tourney_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("tourney")), inputs.teams)
+
+
 def current_games(raw: DataFrame) -> DataFrame:
     """Per GameID the record with the latest ``LoadedAt`` (no validity check)."""
     return latest_version(raw.select(*GAME_COLUMNS), ["GameID"], "LoadedAt")

@@ -24,6 +24,7 @@ from bracketeer.plans.features import (
 )
 from bracketeer.plans.inputs import Inputs
 from bracketeer.plans.model import (
+    MissingFeature,
     FittedModel,
     accuracy_expr,
     coefficients,
@@ -185,7 +186,7 @@ def _many(bt: Backtester, runs: list[tuple[int, int]], opts: Options) -> list[Da
     def one(run: tuple[int, int]) -> DataFrame | None:
         try:
             return bt.run(run[0], run[1], inner).checkpoint(eager=True)
-        except ValueError:
+        except MissingFeature:
             return None
 
     with ThreadPoolExecutor(max_workers=opts.parallelism) as inner, \
@@ -224,8 +225,16 @@ def walk_forward_backtest_all_seasons(spark: SparkSession, base_dir: str) -> Dat
 
 
 def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per probability band: rows, mean prediction and observed win rate of all backtest rows."""
-    p, _ = walk_forward_predictions(spark, base_dir)
+    """Per probability band: rows, mean prediction and observed win rate of all backtest rows.
+
+    Fails, naming the seasons, if some season's model cannot be fit: the bands
+    would lack its rows."""
+    p, tests = walk_forward_predictions(spark, base_dir)
+    season = F.col("Season").cast("int")
+    missing = tests.select(F.col("target_season").cast("int").alias("Season")).distinct().join(
+        p.select(season.alias("Season")).distinct(), "Season", "left_anti").collect()  # at most one row per season
+    if missing:
+        raise MissingFeature(f"no model can be fit for seasons {sorted(r[0] for r in missing)}")
     band = F.least(F.floor(F.col("P1") * 10), F.lit(9)).cast("int")
     return p.groupBy(band.alias("Band")).agg(
         F.count(F.lit(1)).alias("Rows"), F.avg("P1").alias("MeanPred"), F.avg("Result").alias("WinRate"))

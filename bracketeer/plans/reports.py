@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bracketeer.functions.codes import opposite_venue
 from bracketeer.operators.asof import asof_join
 from bracketeer.plans.features import consensus_rank
-from bracketeer.plans.ingest import clean_games, distinct_ranks, full_rank_ordinals, seed_numbers
+from bracketeer.plans.ingest import clean_games, clean_tourney_games, distinct_ranks, full_rank_ordinals, seed_numbers
 from bracketeer.plans.inputs import Inputs
 from bracketeer.schemas import BOX_COUNTS
 
@@ -107,7 +107,7 @@ def top_teams_by_net_rating(spark: SparkSession, base_dir: str, k: int = 10, min
 
 def tourney_champions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Teams that won tournament games in a season and lost none."""
-    lines = team_lines(_games(spark, base_dir).where(F.col("Kind") == "tourney"))
+    lines = team_lines(clean_tourney_games(Inputs(spark, base_dir)))
     per = lines.groupBy("Season", "TeamID").agg(
         F.count(F.when(F.col("Win"), 1)).alias("Wins"), F.count(F.when(~F.col("Win"), 1)).alias("_losses"))
     return per.where((F.col("Wins") > 0) & (F.col("_losses") == 0)).select("Season", "TeamID", "Wins")
@@ -119,7 +119,7 @@ def tourney_team_history(spark: SparkSession, base_dir: str) -> DataFrame:
     seeds = seed_numbers(inputs.seeds).groupBy("TeamID").agg(
         F.count(F.lit(1)).alias("Appearances"), F.min("SeedNum").alias("BestSeed"),
         F.min("Season").alias("FirstSeason"), F.max("Season").alias("LastSeason"))
-    lines = team_lines(clean_games(inputs).where(F.col("Kind") == "tourney"))
+    lines = team_lines(clean_tourney_games(inputs))
     played = lines.groupBy("TeamID").agg(F.count(F.lit(1)).alias("TourneyGames"),
                                          F.count(F.when(F.col("Win"), 1)).alias("TourneyWins"))
     return seeds.join(played, "TeamID", "left").select(
@@ -131,7 +131,7 @@ def tourney_team_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def _seeded_tourney(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     seeds = seed_numbers(inputs.seeds)
-    g = clean_games(inputs).where(F.col("Kind") == "tourney").select("GameID", "Season", "WTeamID", "LTeamID")
+    g = clean_tourney_games(inputs).select("GameID", "Season", "WTeamID", "LTeamID")
     return (g.join(seeds.select("Season", F.col("TeamID").alias("WTeamID"), F.col("SeedNum").alias("WSeed")),
                    ["Season", "WTeamID"])
             .join(seeds.select("Season", F.col("TeamID").alias("LTeamID"), F.col("SeedNum").alias("LSeed")),
@@ -159,7 +159,7 @@ def upset_rate_by_seed_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def rank_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tournament game and ranking system: each team's latest rank on or before the game day."""
     inputs = Inputs(spark, base_dir)
-    games = clean_games(inputs).where(F.col("Kind") == "tourney").select("GameID", "Season", "DayNum",
+    games = clean_tourney_games(inputs).select("GameID", "Season", "DayNum",
                                                                          "WTeamID", "LTeamID")
     # Only ranks of teams in those games matter; exact repeats need no removal
     # here, because copies of the latest row carry the same rank.
@@ -192,6 +192,26 @@ def ranking_system_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("SystemName", "Games", "Correct", "Accuracy", "Seasons")
 
 
+def rank_weighted_consensus(spark: SparkSession, base_dir: str, full_rank: int = 351) -> DataFrame:
+    """Consensus rank in which a system weighs as much as it was right about earlier seasons' tournaments.
+
+    The weight is the share of decided games that the system's better-ranked
+    team won, over all seasons before; a system without such games weighs 0.5.
+    """
+    ranks = full_rank_ordinals(Inputs(spark, base_dir).ordinals, full_rank)
+    calls = rank_as_of(spark, base_dir).where("WRank != LRank").groupBy("SystemName", "Season").agg(
+        F.count(F.lit(1)).alias("games"), F.count(F.when(F.col("WRank") < F.col("LRank"), 1)).alias("right")).checkpoint()
+    last = Inputs(spark, base_dir).ordinals.agg(F.max("Season")).first()[0] or 0
+    weights = calls.where(F.col("Season") < last).select(
+        "SystemName", F.explode(F.sequence(F.col("Season") + 1, F.lit(last))).alias("Season"), "games", "right",
+    ).groupBy("SystemName", "Season").agg((F.sum("right") / F.sum("games")).alias("weight"))
+    rank, weight = F.col("OrdinalRank").cast("double"), F.coalesce("weight", F.lit(0.5))
+    # One row per system and season, so the weights are small whatever the number of teams.
+    return ranks.join(F.broadcast(weights), ["SystemName", "Season"], "left").groupBy("Season", "TeamID").agg(
+        F.coalesce(F.try_divide(F.sum(weight * rank), F.sum(weight)), F.avg(rank)).alias("OrdinalRank"),
+        F.count(F.lit(1)).alias("Ranks"))
+
+
 def rank_seed_agreement(spark: SparkSession, base_dir: str, full_rank: int = 351) -> DataFrame:
     """Per season: how closely seeds agree with the consensus rank of the seeded teams."""
     inputs = Inputs(spark, base_dir)

@@ -1,12 +1,16 @@
 """Reports on crafted rows and approximate aggregates against exact answers."""
 
 import datetime as dt
+import os
 
 import pytest
 from builders import A, B, C, D, game, hand_case, write_tables
 from oracle import duck
+from pyspark.sql import functions as F
 
-from bracketeer.plans import approx, quality, reports
+from bracketeer.plans import approx, feature_jobs, quality, reports
+from bracketeer.plans.ingest import clean_games, full_rank_ordinals
+from bracketeer.plans.inputs import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +105,30 @@ def test_approx_metric_quantiles_rule(spark, small_dir):
                 v = getattr(r, f"{name}_p{int(q * 100)}")
                 assert v in vals
                 assert (vals < v).sum() <= (q + 0.01) * n + 1 and (vals <= v).sum() >= (q - 0.01) * n
+
+
+def test_distinct_opponents_are_within_five_percent(spark, data_root):
+    base = os.path.join(data_root, "sf0.1")
+    exact = reports.team_lines(clean_games(Inputs(spark, base))).groupBy("Season", "TeamID").agg(
+        F.count_distinct("OppID").alias("Exact"))
+    both = approx.approx_distinct_opponents(spark, base).join(exact, ["Season", "TeamID"])
+    assert both.where("abs(Opponents - Exact) > 0.05 * Exact").count() == 0 and both.count() > 1000
+
+
+def test_weighted_consensus_keeps_rows_and_uses_earlier_seasons_only(spark, small_dir):
+    plain = {(r.Season, r.TeamID): r for r in feature_jobs.consensus_rank_job(spark, small_dir).collect()}
+    got = {(r.Season, r.TeamID): r for r in reports.rank_weighted_consensus(spark, small_dir).collect()}
+    assert {k: r.Ranks for k, r in got.items()} == {k: r.Ranks for k, r in plain.items()}
+    first = min(s for s, _ in got)  # no tournament before it, so all systems weigh the same
+    assert all(abs(r.OrdinalRank - plain[k].OrdinalRank) < 1e-9 for k, r in got.items() if k[0] == first)
+    last, calls = max(s for s, _ in got), {}
+    for r in reports.rank_as_of(spark, small_dir).where("WRank != LRank").collect():
+        if r.Season < last:
+            calls.setdefault(r.SystemName, []).append(r.WRank < r.LRank)
+    total = {}
+    for r in full_rank_ordinals(Inputs(spark, small_dir).ordinals).where(F.col("Season") == last).collect():
+        own = calls.get(r.SystemName, [True, False])
+        weight = sum(own) / len(own)
+        a, b = total.get(r.TeamID, (0, 0))
+        total[r.TeamID] = a + weight * r.OrdinalRank, b + weight
+    assert total and all(abs(got[last, t].OrdinalRank - a / b) < 1e-9 for t, (a, b) in total.items() if b)
