@@ -100,6 +100,7 @@ def private_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its text with surrogates for personal data and secrets.
 
     The environment's SURROGATE_KEY is the secret that surrogates follow from.
+    Without it a fixed key is used, which is for trials only.
     """
     key = os.environ.get("SURROGATE_KEY", "surrogates").encode()
     return surrogates.replace_entities(_table(spark, base_dir, "documents"), key)
