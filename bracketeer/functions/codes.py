@@ -41,7 +41,7 @@ def seed_number(code: Column) -> Column:
 def matchup_id_parts(raw_id: Column) -> dict[str, Column]:
     """Trimmed ID plus its season and two team numbers; NULLs when malformed."""
     text = F.trim(raw_id)
-    ok = text.rlike(MATCHUP_ID_PATTERN)
+    ok = F.coalesce(text.rlike(MATCHUP_ID_PATTERN), F.lit(False))
 
     def part(i: int, type_: str) -> Column:
         return F.when(ok, F.regexp_extract(text, MATCHUP_ID_PATTERN, i).try_cast(type_))

@@ -21,9 +21,9 @@ from bracketeer.functions.codes import clean_venue, matchup_id_parts, seed_parts
 from bracketeer.operators.groups import keep_groups, latest_version
 from bracketeer.options import Options
 from bracketeer.plans.inputs import Inputs
-from bracketeer.schemas import CLEAN_GAME_COLUMNS, GAME_FIELDS
+from bracketeer.schemas import CLEAN_GAME_COLUMNS, GAME_FIELDS, struct_type
 from bracketeer.session import run_path
-from bracketeer.sources.upsert import upsert_partitions
+from bracketeer.sources.upsert import read_partitions, upsert, write_partitions
 
 GAME_COLUMNS = [c for c, _ in GAME_FIELDS]
 KINDS = (("tourney", "tourney_games"), ("regular", "regular_games"))
@@ -79,6 +79,11 @@ def read_clean_games(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(c).cast(t).alias(c) for c, t in GAME_FIELDS], F.col("Kind"))
 
 
+def read_kept_games(spark: SparkSession, path: str) -> DataFrame:
+    """The clean games table at ``path`` that batches are merged into, as it stands now."""
+    return read_partitions(spark, path, struct_type("regular_games").add("Kind", "string"))
+
+
 def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Write the clean games table (partitioned by Season) and the quarantine.
 
@@ -103,11 +108,10 @@ def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = No
 
 def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2018-01-01 00:00:00",
                             out: str | None = None) -> DataFrame:
-    """Store the games known at ``cutoff``, then merge every later record in place.
+    """Store the games known at ``cutoff``, then merge every later record into that table.
 
-    Only the Season partitions touched by the batch are rewritten (dynamic
-    partition overwrite).  Inserted and replaced counts are written next to
-    the table as a one-row log.
+    Only the Season partitions touched by the batch are rewritten.  Inserted
+    and replaced counts are written next to the table as a one-row log.
     """
     inputs = Inputs(spark, base_dir)
     out = out or run_path(spark, "games_upsert")
@@ -115,21 +119,24 @@ def upsert_game_corrections(spark: SparkSession, base_dir: str, cutoff: str = "2
     # The cutoff is a UTC instant, whatever the session time zone.
     instant = dt.datetime.fromisoformat(cutoff).replace(tzinfo=dt.timezone.utc)
     t = F.timestamp_micros(F.lit(int(instant.timestamp() * 1_000_000)))
-    clean_games_from(tagged.where(F.col("LoadedAt") <= t), inputs.teams) \
-        .write.partitionBy("Season").parquet(out)
+    write_partitions(clean_games_from(tagged.where(F.col("LoadedAt") <= t), inputs.teams), out, "Season")
     merge_batch_into(spark, out, tagged.where(F.col("LoadedAt") > t), inputs.teams)
-    return read_clean_games(spark, out)
+    return read_kept_games(spark, out)
 
 
-def merge_batch_into(spark: SparkSession, path: str, batch: DataFrame, teams: DataFrame) -> dict:
-    """Upsert raw ``batch`` records into the Season-partitioned clean table at ``path``.
+def merge_batch_into(spark: SparkSession, path: str, batch: DataFrame, teams: DataFrame) -> None:
+    """Upsert raw ``batch`` records into the clean games table at ``path``.
 
     Only the seasons the batch touches are rewritten; the inserted and
     replaced game counts are logged next to the table.
     """
-    log = upsert_partitions(spark, path, clean_games_from(batch, teams), ["GameID"], ["Season"], "LoadedAt")
-    spark.createDataFrame([log]).write.json(f"{path}_merge_log/{uuid.uuid4().hex}")
-    return log
+    new = clean_games_from(batch, teams)
+    old = read_kept_games(spark, path).select("GameID", F.col("LoadedAt").alias("_stored"))
+    log = new.join(old, "GameID", "left").agg(
+        F.count(F.when(F.col("_stored").isNull(), 1)).alias("Inserted"),
+        F.count(F.when(F.col("LoadedAt") > F.col("_stored"), 1)).alias("Replaced"))
+    log.write.json(f"{path}_merge_log/{uuid.uuid4().hex}")
+    upsert(new, path, ["GameID"], "Season", "LoadedAt")
 
 
 # ---------------------------------------------------------------- seeds
