@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bracketeer.functions.metrics import METRICS, add_box_score_metrics, metric_name
 from bracketeer.operators.scaling import min_max_scale
@@ -30,9 +31,12 @@ from bracketeer.plans.ingest import (
 from bracketeer.plans.inputs import Inputs
 from bracketeer.schemas import FEATURES, IMPUTED
 from bracketeer.session import run_path
+from bracketeer.sources.upsert import read_partitions, write_partitions
 
 FIRST_TARGET = 2004  # the first season with any earlier history
 LAST_TARGET = 2018
+TRAINING_SCHEMA = StructType.fromDDL(", ".join(
+    f"{c} {'bigint' if c == 'GameID' else 'int' if c in ('Block', 'target_season') else 'double'}" for c in TRAINING_COLUMNS))
 
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str, partition: str) -> DataFrame:
@@ -217,29 +221,20 @@ def all_seasons_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return _training(spark, base_dir, opts, opts.first_year, opts.predict_year - 1)
 
 
-def append_training_season(spark: SparkSession, base_dir: str, opts: Options = Options(),
-                           new_season: int | None = None) -> DataFrame:
-    """Add one target season to a stored training set, writing only that partition.
+def store_training_set(spark: SparkSession, base_dir: str, path: str, first: int, last: int, opts: Options = Options()) -> None:
+    """Write the training rows of some target seasons to the table at ``path``; its other seasons stay as they are."""
+    write_partitions(_training(spark, base_dir, opts, first, last), path, "target_season")
 
-    The stored set (all earlier target seasons) is written first into this
-    run's folder; the new season's rows then replace only their own
-    partition (dynamic partition overwrite), so repeating the append never
-    duplicates rows.
+
+def append_training_season(spark: SparkSession, base_dir: str, path: str, season: int = LAST_TARGET - 1,
+                           opts: Options = Options()) -> DataFrame:
+    """Add one target season to the stored training set at ``path`` and return the set.
+
+    Only that season's rows are built and written; repeating the append
+    replaces them.
     """
-    first, last = opts.train_seasons
-    new_season = new_season or last
-    path = run_path(spark, f"training_append_{opts.preset}_{first}")
-    stored = _training(spark, base_dir, opts, first, new_season - 1)
-    stored.write.partitionBy("target_season").parquet(path)
-    fresh = _training(spark, base_dir, opts, new_season, new_season)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        fresh.write.mode("overwrite").partitionBy("target_season").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    back = spark.read.parquet(path)
-    return back.select(*[F.col(c).cast(stored.schema[c].dataType) for c in TRAINING_COLUMNS])
+    store_training_set(spark, base_dir, path, season, season, opts)
+    return read_partitions(spark, path, TRAINING_SCHEMA)
 
 
 def season_feature_means(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:

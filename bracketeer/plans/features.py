@@ -229,12 +229,13 @@ class FeatureBuilder:
         return fill_with_group_mean(raw, list(group), [c for c in IMPUTED if c in raw.columns])
 
 
-    def feature_sets(self, sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def feature_sets(self, sets: Mapping[str, DataFrame], with_gaps: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Features of several matchup sets from one shared plan.
 
         The sets are stacked with a ``_set`` tag, their raw features are
         computed and checkpointed once, and gaps are filled per set and
         target season, exactly as :meth:`features` would for each set alone.
+        Sets named in ``with_gaps`` keep theirs.
         """
         stacked = None
         for name, rows in sets.items():
@@ -242,7 +243,7 @@ class FeatureBuilder:
             stacked = tagged if stacked is None else stacked.unionByName(tagged, allowMissingColumns=True)
         raw = self.raw_features(stacked).checkpoint(eager=True)
         filled = fill_with_group_mean(raw, ["_set", "target_season"], [c for c in IMPUTED if c in raw.columns])
-        return {name: filled.where(F.col("_set") == name).select(*[c for c in rows.columns if c in filled.columns],
+        return {name: (raw if name in with_gaps else filled).where(F.col("_set") == name).select(*[c for c in rows.columns if c in filled.columns],
                                                                  *[c for c in filled.columns if c not in rows.columns
                                                                    and c != "_set"])
                 for name, rows in sets.items()}

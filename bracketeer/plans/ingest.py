@@ -153,12 +153,16 @@ def clean_seeds(seeds: DataFrame) -> DataFrame:
         F.min("SeedNum").alias("SeedNum"), F.bool_or("PlayIn").alias("PlayIn"))
 
 
+def unreadable_seeds(seeds: DataFrame) -> DataFrame:
+    """The rows whose seed code cannot be read, with the code as it came."""
+    bad = seeds.where(seed_parts(F.col("Seed"))["SeedNum"].isNull())
+    return bad.select("Season", "TeamID", F.col("Seed").alias("RawSeed"))
+
+
 def ingest_tourney_seeds(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     out = out or run_path(spark, "seeds")
-    bad = inputs.seeds.where(seed_parts(F.col("Seed"))["SeedNum"].isNull())
-    bad.select("Season", "TeamID", F.col("Seed").alias("RawSeed")) \
-        .write.parquet(out + "_quarantine")
+    unreadable_seeds(inputs.seeds).write.parquet(out + "_quarantine")
     clean_seeds(inputs.seeds).write.parquet(out)
     return spark.read.parquet(out).select(
         F.col("Season").cast("int"), F.col("TeamID").cast("bigint"), "Seed", "Region",

@@ -7,7 +7,10 @@ built from earlier seasons only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +25,9 @@ from bracketeer.plans.features import (
     submission_matchups,
     training_set,
 )
+from bracketeer.plans.ingest import malformed_matchups, unreadable_seeds
 from bracketeer.plans.inputs import Inputs
 from bracketeer.plans.model import (
-    MissingFeature,
     FittedModel,
     accuracy_expr,
     coefficients,
@@ -40,6 +43,8 @@ from bracketeer.sources.tables import write_predictions_csv
 FIRST_BACKTEST = 2008
 LAST_BACKTEST = 2017
 
+T, R = TypeVar("T"), TypeVar("R")
+
 
 def _builder(spark: SparkSession, base_dir: str, opts: Options, first: int, last: int) -> FeatureBuilder:
     return FeatureBuilder(Inputs(spark, base_dir), opts, first, last)
@@ -48,12 +53,22 @@ def _builder(spark: SparkSession, base_dir: str, opts: Options, first: int, last
 TRAIN_ORDER = ["DayNum", "WTeamID", "LTeamID"]
 
 
-def _fit(spark: SparkSession, base_dir: str, opts: Options) -> tuple[FittedModel, DataFrame]:
+def _train_rows(builder: FeatureBuilder, opts: Options) -> DataFrame:
+    return training_set(builder, *opts.train_seasons, keep_order=True)
+
+
+def fit(spark: SparkSession, base_dir: str, opts: Options = Options()) -> FittedModel:
+    """Fit on the walk-forward seasons."""
+    return fit_matchup_model(_train_rows(_builder(spark, base_dir, opts, *opts.train_seasons), opts), opts)
+
+
+def _fit_and_rows(spark: SparkSession, base_dir: str, opts: Options) -> tuple[FittedModel, DataFrame]:
     """Fit on the walk-forward seasons; also return the prediction rows, built in the same plan."""
     first, last = opts.train_seasons
     b = _builder(spark, base_dir, opts, first, opts.predict_year)
     sets = b.feature_sets({"train": history_matchups(b.history, first, last),
-                           "predict": submission_matchups(b.inputs, opts.predict_year)})
+                           "predict": submission_matchups(b.inputs, opts.predict_year)},
+                          with_gaps=["predict"] if opts.corrected else [])
     train = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER)
     return fit_matchup_model(train, opts), sets["predict"].select(*PREDICTION_COLUMNS)
 
@@ -64,24 +79,30 @@ def score_matchups(spark: SparkSession, base_dir: str, opts: Options = Options()
                    out: str | None = None) -> DataFrame:
     """Train on the walk-forward seasons and score every listed matchup.
 
-    Writes ``ID,Pred`` as CSV with a header into a new folder per run and
-    returns the scored rows.  With ``opts.predict_year`` before the
-    competition year this is a validation run instead; see :func:`backtest`.
+    Writes ``ID,Pred`` as CSV with a header into a new folder per run, with
+    the malformed IDs and unreadable seed codes beside it, and returns the
+    scored rows.  With ``opts.predict_year`` before the competition year this
+    is a validation run instead; see :func:`backtest`.
     """
     if opts.is_validation:
         return backtest(spark, base_dir, opts.predict_year, opts)
-    fitted, rows = _fit(spark, base_dir, opts)
-    scored = predict(fitted, rows, opts, own_bounds=not opts.corrected) \
-        .select("ID", F.col("P1").alias("Pred")).checkpoint(eager=True)
-    write_predictions_csv(scored, out or run_path(spark, f"predictions_{opts.preset}"))
+    out = out or run_path(spark, f"predictions_{opts.preset}")
+    inputs = Inputs(spark, base_dir)
+    malformed_matchups(inputs.submission).write.parquet(f"{out}_malformed_ids")
+    unreadable_seeds(inputs.seeds).write.parquet(f"{out}_unreadable_seeds")
+    fitted, rows = _fit_and_rows(spark, base_dir, opts)
+    scored = predict(fitted, rows, opts).select("ID", F.col("P1").alias("Pred")).checkpoint()
+    write_predictions_csv(scored, out)
     return scored
 
 
 def score_tournament_matchups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance that the first team wins, for every listed matchup."""
     return score_matchups(spark, base_dir, Options())
 
 
 def score_matchups_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As :func:`score_tournament_matchups` by the corrected rules; no prediction depends on another."""
     return score_matchups(spark, base_dir, CORRECTED)
 
 
@@ -91,17 +112,15 @@ def prediction_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_model_job(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
-    """Coefficient per scaled feature plus the intercept and the chosen C; the model is saved."""
-    fitted, _ = _fit(spark, base_dir, opts)
-    fitted.model.write().save(run_path(spark, f"model_{opts.preset}"))
+    """Coefficient per scaled feature plus the intercept and the chosen C; the model is saved for scoring."""
+    fitted = fit(spark, base_dir, opts)
+    fitted.save(run_path(spark, f"model_{opts.preset}"))
     return coefficients(fitted, spark)
 
 
 def penalty_search_job(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Mean fold accuracy of each candidate C and the chosen one."""
-    first, last = opts.train_seasons
-    b = _builder(spark, base_dir, opts, first, last)
-    train = training_set(b, first, last, keep_order=True).checkpoint(eager=True)
+    train = _train_rows(_builder(spark, base_dir, opts, *opts.train_seasons), opts)
     fitted = fit_matchup_model(train, opts, cv_only=True)
     return spark.createDataFrame(
         [(float(C), float(acc), C == fitted.C) for C, acc in fitted.cv],
@@ -110,9 +129,7 @@ def penalty_search_job(spark: SparkSession, base_dir: str, opts: Options = Optio
 
 def stratified_folds_job(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Fold (0-4) of every training row."""
-    first, last = opts.train_seasons
-    train = training_set(_builder(spark, base_dir, opts, first, last), first, last, keep_order=True)
-    return folds_for(train, opts).select("GameID", "Block", "Fold")
+    return folds_for(_train_rows(_builder(spark, base_dir, opts, *opts.train_seasons), opts), opts).select("GameID", "Block", "Fold")
 
 
 # ---------------------------------------------------------------- backtests
@@ -132,15 +149,19 @@ class Backtester:
         # Test rows: both views of each tournament game, gaps filled over the test rows of that season.
         sets = b.feature_sets({
             "train": history_matchups(b.history, first_target, last_test - 1),
-            "test": history_matchups(b.history, first_test, last_test, blocks=[0, 1])})
+            "test": history_matchups(b.history, first_test, last_test, blocks=[0, 1])},
+            with_gaps=["test"] if opts.corrected else [])
         self.train_all = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER).checkpoint(eager=True)
         self.tests = sets["test"].checkpoint(eager=True)
 
-    def run(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> DataFrame:
+    def fit(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> FittedModel:
         train = self.train_all.where(F.col("target_season").between(first_train, held_out - 1))
-        fitted = fit_matchup_model(train, self.opts, pool)
+        return fit_matchup_model(train, self.opts, pool)
+
+    def run(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> DataFrame:
+        fitted = self.fit(held_out, first_train, pool)
         test = self.tests.where(F.col("target_season") == held_out)
-        return predict(fitted, test, self.opts, own_bounds=True).withColumn("Season", F.lit(held_out)) \
+        return predict(fitted, test, self.opts).withColumn("Season", F.lit(held_out)) \
             .withColumn("TrainRows", F.lit(fitted.train_rows))
 
 
@@ -156,9 +177,8 @@ def backtest_predictions(spark: SparkSession, base_dir: str, held_out: int = 201
 
 def backtest(spark: SparkSession, base_dir: str, held_out: int = 2017, opts: Options = Options()) -> DataFrame:
     """Log loss on both views of the held-out season's tournament games."""
-    p = backtest_predictions(spark, base_dir, held_out, opts)
-    return p.groupBy(F.col("Season").cast("int").alias("Season")).agg(
-        F.count(F.lit(1)).alias("Rows"), log_loss_expr().alias("LogLoss"))
+    return backtest_predictions(spark, base_dir, held_out, opts).agg(
+        F.lit(held_out).alias("Season"), F.count(F.lit(1)).alias("Rows"), log_loss_expr().alias("LogLoss"))
 
 
 def backtest_tournament_season(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,9 +186,8 @@ def backtest_tournament_season(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heldout_accuracy(spark: SparkSession, base_dir: str, held_out: int = 2017) -> DataFrame:
-    p = backtest_predictions(spark, base_dir, held_out)
-    return p.groupBy(F.col("Season").cast("int").alias("Season")).agg(
-        F.count(F.lit(1)).alias("Rows"), accuracy_expr().alias("Accuracy"))
+    return backtest_predictions(spark, base_dir, held_out).agg(
+        F.lit(held_out).alias("Season"), F.count(F.lit(1)).alias("Rows"), accuracy_expr().alias("Accuracy"))
 
 
 def backtest_prediction_preview(spark: SparkSession, base_dir: str, held_out: int = 2017) -> DataFrame:
@@ -178,65 +197,38 @@ def backtest_prediction_preview(spark: SparkSession, base_dir: str, held_out: in
     return ordered.offset(1).limit(19).select("GameID", "Block", "Result", "P0", "P1")
 
 
-def _many(bt: Backtester, runs: list[tuple[int, int]], opts: Options) -> list[DataFrame | None]:
-    """Run several backtests concurrently; a window whose training rows lack a
-    feature entirely cannot be fit and yields None instead of stopping the rest."""
-    outer = max(1, min(len(runs), opts.parallelism // 2))
-
-    def one(run: tuple[int, int]) -> DataFrame | None:
-        try:
-            return bt.run(run[0], run[1], inner).checkpoint(eager=True)
-        except MissingFeature:
-            return None
-
+def _concurrently(runs: list[T], one: Callable[[T, ThreadPoolExecutor], R], opts: Options) -> list[R]:
+    """Several model fits at once; they share the pool that their penalty searches submit to."""
     with ThreadPoolExecutor(max_workers=opts.parallelism) as inner, \
-            ThreadPoolExecutor(max_workers=outer) as pool:
-        return [f.result() for f in [pool.submit(one, r) for r in runs]]
+            ThreadPoolExecutor(max_workers=max(1, opts.parallelism // 2)) as outer:
+        return list(outer.map(lambda run: one(run, inner), runs))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def _walk_forward(spark: SparkSession, base_dir: str, opts: Options, last: int) -> tuple[Backtester, list[tuple[int, int]]]:
+    """The backtester, and each season up to ``last`` with the first season of its training window."""
+    first_target = opts.first_year + 1
+    bt = Backtester(spark, base_dir, opts, first_target, FIRST_BACKTEST, last)
+    return bt, [(v, max(first_target, _default_first(v, opts))) for v in range(FIRST_BACKTEST, last + 1)]
 
 
-def walk_forward_predictions(spark: SparkSession, base_dir: str,
-                             opts: Options = Options()) -> tuple[DataFrame, DataFrame]:
-    first_target = FIRST_BACKTEST - 1 - opts.train_offset
-    first_target = max(first_target, opts.first_year + 1)
-    bt = Backtester(spark, base_dir, opts, first_target, FIRST_BACKTEST, LAST_BACKTEST)
-    runs = [(v, max(first_target, _default_first(v, opts))) for v in range(FIRST_BACKTEST, LAST_BACKTEST + 1)]
-    done = [f for f in _many(bt, runs, opts) if f is not None]
-    if not done:
-        raise ValueError("no backtest season could be fit")
-    return _union(done), bt.tests
+def walk_forward_predictions(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
+    """Predictions for both views of every tournament game, each season's from a model of earlier seasons."""
+    bt, runs = _walk_forward(spark, base_dir, opts, LAST_BACKTEST)
+    return reduce(DataFrame.unionByName, _concurrently(runs, lambda run, pool: bt.run(*run, pool).checkpoint(), opts))
 
 
 def walk_forward_backtest_all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log loss and accuracy of every tournament season, each trained on earlier seasons only.
-
-    A season whose training window cannot be fit keeps its row with NULL metrics."""
-    p, tests = walk_forward_predictions(spark, base_dir)
-    scored = p.groupBy(F.col("Season").cast("int").alias("Season")).agg(
-        log_loss_expr().alias("LogLoss"), accuracy_expr().alias("Accuracy"))
-    rows = tests.groupBy(F.col("target_season").cast("int").alias("Season")).agg(F.count(F.lit(1)).alias("Rows"))
-    return rows.join(scored, "Season", "left").select("Season", "Rows", "LogLoss", "Accuracy")
+    """Log loss and accuracy of every tournament season, each trained on earlier seasons only."""
+    seasons = spark.range(FIRST_BACKTEST, LAST_BACKTEST + 1).select(F.col("id").cast("int").alias("Season"))
+    scored = walk_forward_predictions(spark, base_dir).groupBy("Season").agg(
+        F.count(F.lit(1)).alias("Rows"), log_loss_expr().alias("LogLoss"), accuracy_expr().alias("Accuracy"))
+    return seasons.join(scored, "Season", "left").select("Season", F.coalesce("Rows", F.lit(0)).alias("Rows"), "LogLoss", "Accuracy")
 
 
 def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per probability band: rows, mean prediction and observed win rate of all backtest rows.
-
-    Fails, naming the seasons, if some season's model cannot be fit: the bands
-    would lack its rows."""
-    p, tests = walk_forward_predictions(spark, base_dir)
-    season = F.col("Season").cast("int")
-    missing = tests.select(F.col("target_season").cast("int").alias("Season")).distinct().join(
-        p.select(season.alias("Season")).distinct(), "Season", "left_anti").collect()  # at most one row per season
-    if missing:
-        raise MissingFeature(f"no model can be fit for seasons {sorted(r[0] for r in missing)}")
+    """Per probability band: rows, mean prediction and observed win rate of all backtest rows."""
     band = F.least(F.floor(F.col("P1") * 10), F.lit(9)).cast("int")
-    return p.groupBy(band.alias("Band")).agg(
+    return walk_forward_predictions(spark, base_dir).groupBy(band.alias("Band")).agg(
         F.count(F.lit(1)).alias("Rows"), F.avg("P1").alias("MeanPred"), F.avg("Result").alias("WinRate"))
 
 
@@ -245,20 +237,27 @@ def training_window_sweep(spark: SparkSession, base_dir: str, held_out: int = 20
     """Held-out log loss for training windows of 1 to 13 seasons."""
     first_target = opts.first_year + 1
     bt = Backtester(spark, base_dir, opts, first_target, held_out, held_out)
-    ks = list(range(1, held_out - first_target + 1))
-    frames = _many(bt, [(held_out, held_out - k) for k in ks], opts)
-    rows = []
-    for k, f in zip(ks, frames):
-        if f is None:
-            # This window cannot be fit: report its size with no log loss.
-            n = bt.train_all.where(F.col("target_season").between(held_out - k, held_out - 1))
-            rows.append(n.groupBy().agg(F.lit(k).alias("Seasons"), F.lit(held_out - k).alias("FirstSeason"),
-                                        F.count(F.lit(1)).alias("Rows"), F.lit(None).cast("double").alias("LogLoss")))
-            continue
-        rows.append(f.groupBy().agg(F.lit(k).alias("Seasons"), F.lit(held_out - k).alias("FirstSeason"),
-                                    F.first("TrainRows").cast("bigint").alias("Rows"),
-                                    log_loss_expr().alias("LogLoss")))
-    return _union(rows)
+
+    def one(k: int, pool: ThreadPoolExecutor) -> tuple:
+        fitted = bt.fit(held_out, held_out - k, pool)
+        return k, held_out - k, fitted.train_rows, predict(fitted, bt.tests, opts).agg(log_loss_expr()).first()[0]
+
+    return spark.createDataFrame(_concurrently(list(range(1, held_out - first_target + 1)), one, opts),
+                                 "Seasons int, FirstSeason int, Rows long, LogLoss double")
+
+
+def feature_importance_by_season(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
+    """The model's coefficients refit for every season, and each feature's share of their total size."""
+    bt, runs = _walk_forward(spark, base_dir, opts, opts.predict_year)
+
+    def one(run: tuple[int, int], pool: ThreadPoolExecutor) -> list[tuple]:
+        fitted = bt.fit(*run, pool)
+        weights = [0.0] * len(FEATURES) if fitted.model is None else fitted.model.coefficients.toArray().tolist()
+        size = sum(map(abs, weights))
+        return [(run[0], f, w, abs(w) / size if size else None, fitted.C, fitted.train_rows) for f, w in zip(FEATURES, weights)]
+
+    return spark.createDataFrame([row for rows in _concurrently(runs, one, opts) for row in rows],
+                                 "Season int, Feature string, Coefficient double, Importance double, C double, Rows long")
 
 
 def feature_drift_train_vs_predict(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:

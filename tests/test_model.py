@@ -1,6 +1,7 @@
 """Model pieces against exact computations: Newton's method, brute-force folds, closed forms."""
 
 import math
+import warnings
 
 import numpy as np
 import pytest
@@ -8,8 +9,18 @@ from pyspark.sql import functions as F
 
 from bracketeer.operators.folds import fold_allocation, stratified_folds
 from bracketeer.operators.scaling import min_max_scale
-from bracketeer.options import Options
-from bracketeer.plans.model import _estimator, accuracy_expr, assemble, choose_c, log_loss_expr, with_probabilities
+from bracketeer.options import CORRECTED, Options
+from bracketeer.plans.model import (
+    FittedModel,
+    _estimator,
+    accuracy_expr,
+    assemble,
+    choose_c,
+    fit_matchup_model,
+    log_loss_expr,
+    predict,
+    with_probabilities,
+)
 from bracketeer.schemas import FEATURES
 
 
@@ -109,16 +120,59 @@ def test_choose_c_prefers_smaller_on_ties():
     assert choose_c([(10.0, 0.8), (0.1, 0.7)]) == 10.0
 
 
-def test_gap_filling_falls_back_to_training_means(spark):
-    from bracketeer.plans.model import feature_means, fill_gaps, require_complete
+def exact_model(X, y, C):
+    theta = newton(X, y, C)
+    return theta[:-1], lambda Z: 1 / (1 + np.exp(-(Z @ theta[:-1] + theta[-1])))
 
-    cols = ["a", "b"]
-    train = spark.createDataFrame([(1.0, 2.0), (3.0, None)], "a double, b double")
-    rows = spark.createDataFrame([(None, None), (5.0, None)], "a double, b double")
-    train_means = feature_means(train, cols)
-    require_complete(train_means, cols)
-    filled = fill_gaps(fill_gaps(rows, feature_means(rows, cols), cols), train_means, cols).collect()
-    # a: the rows' own mean (5); b: no value in the rows, so the training mean (2).
-    assert sorted((r.a, r.b) for r in filled) == [(5.0, 2.0), (5.0, 2.0)]
-    with pytest.raises(ValueError, match="b"):
-        require_complete(feature_means(rows, cols), cols)
+
+@pytest.fixture(scope="module")
+def rows_with_gaps(spark):
+    """Made-up training and prediction rows; the last feature has no value in training, some others have gaps."""
+    rng = np.random.default_rng(3)
+    X = rng.uniform(0, 9, (120, len(FEATURES)))
+    y = (X[:, 0] + rng.normal(0, 2, 120) > X[:, 1]).astype(float)
+    X[::7, 2] = np.nan
+    new = X[:20].copy()
+    X[:, -1] = np.nan
+
+    def frame(values, **more):
+        cells = [[None if np.isnan(v) else float(v) for v in row] for row in values]
+        rows = [(*row, *(float(c[i]) for c in more.values()), i) for i, row in enumerate(cells)]
+        return spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*FEATURES, *more]) + ", GameID long")
+
+    return X, y, new, frame(X, Result=y), frame(new)
+
+
+@pytest.mark.parametrize("preset", ["classic", "corrected"])
+def test_gaps_and_bounds_by_preset(rows_with_gaps, preset):
+    X, y, new, train, rows = rows_with_gaps
+    opts = Options(preset=preset)
+    fitted = fit_matchup_model(train, opts)
+
+    def scaled(a, by):
+        with np.errstate(all="ignore"), warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            mean = np.nanmean(by, 0)
+            low, high = np.nanmin(by, 0), np.nanmax(by, 0)
+            return np.nan_to_num((np.where(np.isnan(a), mean, a) - low) / (high - low + 1e-14))
+
+    weights, chance = exact_model(scaled(X, X), y, fitted.C)
+    assert np.abs(fitted.model.coefficients.toArray() - weights).max() < 1e-3 and abs(weights[-1]) < 1e-9
+    got = {r.GameID: r.P1 for r in predict(fitted, rows, opts).collect()}
+    want = chance(scaled(new, X if opts.corrected else new))
+    assert max(abs(got[i] - p) for i, p in enumerate(want)) < 1e-3
+
+
+def test_a_saved_model_scores_alike(spark, rows_with_gaps, tmp_path):
+    *_, train, rows = rows_with_gaps
+    fitted = fit_matchup_model(train, CORRECTED)
+    fitted.save(str(tmp_path / "model"))
+    again = FittedModel.load(spark, str(tmp_path / "model"))
+    assert (again.C, again.train_rows) == (fitted.C, 120)
+    assert sorted(predict(again, rows, CORRECTED).collect()) == sorted(predict(fitted, rows, CORRECTED).collect())
+
+
+def test_without_training_rows_there_is_no_prediction(rows_with_gaps):
+    *_, train, rows = rows_with_gaps
+    fitted = fit_matchup_model(train.where("false"))
+    assert fitted.model is None and {r.P1 for r in predict(fitted, rows).collect()} == {None}
