@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bracketeer.functions.metrics import METRICS, add_box_score_metrics, metric_name
 from bracketeer.operators.scaling import min_max_scale
@@ -35,8 +34,8 @@ from bracketeer.sources.upsert import read_partitions, write_partitions
 
 FIRST_TARGET = 2004  # the first season with any earlier history
 LAST_TARGET = 2018
-TRAINING_SCHEMA = StructType.fromDDL(", ".join(
-    f"{c} {'bigint' if c == 'GameID' else 'int' if c in ('Block', 'target_season') else 'double'}" for c in TRAINING_COLUMNS))
+TRAINING_SCHEMA = ", ".join(
+    f"{c} {'bigint' if c == 'GameID' else 'int' if c in ('Block', 'target_season') else 'double'}" for c in TRAINING_COLUMNS)
 
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str, partition: str) -> DataFrame:

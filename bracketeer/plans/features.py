@@ -261,8 +261,13 @@ def history_matchups(history: DataFrame, first_season: int, last_season: int,
                     "TeamID1", "TeamID2", "Team1_Seed", "Team2_Seed", "Result")
 
 
+def matchup_rows(matchups: DataFrame, inputs: Inputs, target: int) -> DataFrame:
+    """The well-formed IDs of ``matchups`` as matchups of the target season, with both seeds."""
+    return parse_matchups(matchups, seed_numbers(inputs.seeds)).withColumn("target_season", F.lit(target))
+
+
 def submission_matchups(inputs: Inputs, target: int) -> DataFrame:
-    return parse_matchups(inputs.submission, seed_numbers(inputs.seeds)).withColumn("target_season", F.lit(target))
+    return matchup_rows(inputs.submission, inputs, target)
 
 
 TRAINING_COLUMNS = ["GameID", "Block", "target_season", *FEATURES, "Result"]

@@ -68,6 +68,11 @@ def clean_tourney_games(inputs: Inputs) -> DataFrame:
     return clean_games_from(inputs.tourney_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("tourney")), inputs.teams)
 
 
+def clean_regular_games(inputs: Inputs) -> DataFrame:
+    """The clean regular-season games alone."""
+    return clean_games_from(inputs.regular_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("regular")), inputs.teams)
+
+
 def current_games(raw: DataFrame) -> DataFrame:
     """Per GameID the record with the latest ``LoadedAt`` (no validity check)."""
     return latest_version(raw.select(*GAME_COLUMNS), ["GameID"], "LoadedAt")

@@ -12,7 +12,7 @@ from bracketeer.sources.tables import bind, read_csv_table, read_table, table_pa
 
 class Inputs:
     """Lazy handles on ``seasons``, ``teams``, ``seeds``, ``regular_games``,
-    ``tourney_games``, ``ordinals`` and ``submission`` under ``base_dir``.
+    ``tourney_games``, ``ordinals``, ``submission`` and ``schedule`` under ``base_dir``.
 
     ``fmt`` is ``"parquet"`` (``<name>.parquet``) or ``"csv"`` (``<name>.csv``
     with a header, columns bound by name); ``paths`` points single tables
@@ -64,3 +64,7 @@ class Inputs:
     @cached_property
     def submission(self) -> DataFrame:
         return self._t("submission")
+
+    @cached_property
+    def schedule(self) -> DataFrame:
+        return self._t("schedule")

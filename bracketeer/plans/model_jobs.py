@@ -22,7 +22,7 @@ from bracketeer.plans.features import (
     FeatureBuilder,
     history_matchups,
     matchup_features_for,
-    submission_matchups,
+    matchup_rows,
     training_set,
 )
 from bracketeer.plans.ingest import malformed_matchups, unreadable_seeds
@@ -62,12 +62,15 @@ def fit(spark: SparkSession, base_dir: str, opts: Options = Options()) -> Fitted
     return fit_matchup_model(_train_rows(_builder(spark, base_dir, opts, *opts.train_seasons), opts), opts)
 
 
-def _fit_and_rows(spark: SparkSession, base_dir: str, opts: Options) -> tuple[FittedModel, DataFrame]:
-    """Fit on the walk-forward seasons; also return the prediction rows, built in the same plan."""
+def fit_and_rows(spark: SparkSession, base_dir: str, opts: Options,
+                 matchups: DataFrame | None = None) -> tuple[FittedModel, DataFrame]:
+    """Fit on the walk-forward seasons; also return the prediction rows, built in the same plan.
+
+    They are those of the IDs in ``matchups``, by default the submission list."""
     first, last = opts.train_seasons
     b = _builder(spark, base_dir, opts, first, opts.predict_year)
     sets = b.feature_sets({"train": history_matchups(b.history, first, last),
-                           "predict": submission_matchups(b.inputs, opts.predict_year)},
+                           "predict": matchup_rows(b.inputs.submission if matchups is None else matchups, b.inputs, opts.predict_year)},
                           with_gaps=["predict"] if opts.corrected else [])
     train = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER)
     return fit_matchup_model(train, opts), sets["predict"].select(*PREDICTION_COLUMNS)
@@ -90,7 +93,7 @@ def score_matchups(spark: SparkSession, base_dir: str, opts: Options = Options()
     inputs = Inputs(spark, base_dir)
     malformed_matchups(inputs.submission).write.parquet(f"{out}_malformed_ids")
     unreadable_seeds(inputs.seeds).write.parquet(f"{out}_unreadable_seeds")
-    fitted, rows = _fit_and_rows(spark, base_dir, opts)
+    fitted, rows = fit_and_rows(spark, base_dir, opts)
     scored = predict(fitted, rows, opts).select("ID", F.col("P1").alias("Pred")).checkpoint()
     write_predictions_csv(scored, out)
     return scored

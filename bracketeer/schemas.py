@@ -29,6 +29,9 @@ SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
     "ordinals": [("Season", T.IntegerType()), ("RankingDayNum", T.IntegerType()),
                  ("SystemName", T.StringType()), ("TeamID", T.LongType()),
                  ("OrdinalRank", T.IntegerType())],
+    "schedule": [("BracketID", T.LongType()), ("Season", T.IntegerType()), ("DayNum", T.IntegerType()),
+                 ("Round", T.IntegerType()), ("GameNum", T.IntegerType()),
+                 ("TeamID1", T.LongType()), ("TeamID2", T.LongType())],
     "submission": [("ID", T.StringType()), ("Pred", T.DoubleType())],
 }
 
