@@ -40,7 +40,7 @@ class Options:
     # "classic" or "corrected".
     preset: str = "classic"
     # Solver settings for MLlib's L-BFGS.
-    max_iter: int = 300
+    max_iter: int = 100
     tol: float = 1e-9
     parallelism: int = 8
     extra: dict = field(default_factory=dict)
