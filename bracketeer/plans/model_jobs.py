@@ -157,12 +157,12 @@ class Backtester:
         self.train_all = sets["train"].select(*TRAINING_COLUMNS, *TRAIN_ORDER).checkpoint(eager=True)
         self.tests = sets["test"].checkpoint(eager=True)
 
-    def fit(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> FittedModel:
+    def fit(self, held_out: int, first_train: int) -> FittedModel:
         train = self.train_all.where(F.col("target_season").between(first_train, held_out - 1))
-        return fit_matchup_model(train, self.opts, pool)
+        return fit_matchup_model(train, self.opts)
 
-    def run(self, held_out: int, first_train: int, pool: ThreadPoolExecutor | None = None) -> DataFrame:
-        fitted = self.fit(held_out, first_train, pool)
+    def run(self, held_out: int, first_train: int) -> DataFrame:
+        fitted = self.fit(held_out, first_train)
         test = self.tests.where(F.col("target_season") == held_out)
         return predict(fitted, test, self.opts).withColumn("Season", F.lit(held_out)) \
             .withColumn("TrainRows", F.lit(fitted.train_rows))
@@ -200,11 +200,10 @@ def backtest_prediction_preview(spark: SparkSession, base_dir: str, held_out: in
     return ordered.offset(1).limit(19).select("GameID", "Block", "Result", "P0", "P1")
 
 
-def _concurrently(runs: list[T], one: Callable[[T, ThreadPoolExecutor], R], opts: Options) -> list[R]:
-    """Several model fits at once; they share the pool that their penalty searches submit to."""
-    with ThreadPoolExecutor(max_workers=opts.parallelism) as inner, \
-            ThreadPoolExecutor(max_workers=max(1, opts.parallelism // 2)) as outer:
-        return list(outer.map(lambda run: one(run, inner), runs))
+def _concurrently(runs: list[T], one: Callable[[T], R], opts: Options) -> list[R]:
+    """Several model fits at once."""
+    with ThreadPoolExecutor(max_workers=opts.parallelism) as pool:
+        return list(pool.map(one, runs))
 
 
 def _walk_forward(spark: SparkSession, base_dir: str, opts: Options, last: int) -> tuple[Backtester, list[tuple[int, int]]]:
@@ -217,21 +216,21 @@ def _walk_forward(spark: SparkSession, base_dir: str, opts: Options, last: int)
 def walk_forward_predictions(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Predictions for both views of every tournament game, each season's from a model of earlier seasons."""
     bt, runs = _walk_forward(spark, base_dir, opts, LAST_BACKTEST)
-    return reduce(DataFrame.unionByName, _concurrently(runs, lambda run, pool: bt.run(*run, pool).checkpoint(), opts))
+    return reduce(DataFrame.unionByName, _concurrently(runs, lambda run: bt.run(*run).checkpoint(), opts))
 
 
-def walk_forward_backtest_all_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
+def walk_forward_backtest_all_seasons(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Log loss and accuracy of every tournament season, each trained on earlier seasons only."""
     seasons = spark.range(FIRST_BACKTEST, LAST_BACKTEST + 1).select(F.col("id").cast("int").alias("Season"))
-    scored = walk_forward_predictions(spark, base_dir).groupBy("Season").agg(
+    scored = walk_forward_predictions(spark, base_dir, opts).groupBy("Season").agg(
         F.count(F.lit(1)).alias("Rows"), log_loss_expr().alias("LogLoss"), accuracy_expr().alias("Accuracy"))
     return seasons.join(scored, "Season", "left").select("Season", F.coalesce("Rows", F.lit(0)).alias("Rows"), "LogLoss", "Accuracy")
 
 
-def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def calibration_table(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Per probability band: rows, mean prediction and observed win rate of all backtest rows."""
     band = F.least(F.floor(F.col("P1") * 10), F.lit(9)).cast("int")
-    return walk_forward_predictions(spark, base_dir).groupBy(band.alias("Band")).agg(
+    return walk_forward_predictions(spark, base_dir, opts).groupBy(band.alias("Band")).agg(
         F.count(F.lit(1)).alias("Rows"), F.avg("P1").alias("MeanPred"), F.avg("Result").alias("WinRate"))
 
 
@@ -241,8 +240,8 @@ def training_window_sweep(spark: SparkSession, base_dir: str, held_out: int = 20
     first_target = opts.first_year + 1
     bt = Backtester(spark, base_dir, opts, first_target, held_out, held_out)
 
-    def one(k: int, pool: ThreadPoolExecutor) -> tuple:
-        fitted = bt.fit(held_out, held_out - k, pool)
+    def one(k: int) -> tuple:
+        fitted = bt.fit(held_out, held_out - k)
         return k, held_out - k, fitted.train_rows, predict(fitted, bt.tests, opts).agg(log_loss_expr()).first()[0]
 
     return spark.createDataFrame(_concurrently(list(range(1, held_out - first_target + 1)), one, opts),
@@ -253,8 +252,8 @@ def feature_importance_by_season(spark: SparkSession, base_dir: str, opts: Optio
     """The model's coefficients refit for every season, and each feature's share of their total size."""
     bt, runs = _walk_forward(spark, base_dir, opts, opts.predict_year)
 
-    def one(run: tuple[int, int], pool: ThreadPoolExecutor) -> list[tuple]:
-        fitted = bt.fit(*run, pool)
+    def one(run: tuple[int, int]) -> list[tuple]:
+        fitted = bt.fit(*run)
         weights = [0.0] * len(FEATURES) if fitted.model is None else fitted.model.coefficients.toArray().tolist()
         size = sum(map(abs, weights))
         return [(run[0], f, w, abs(w) / size if size else None, fitted.C, fitted.train_rows) for f, w in zip(FEATURES, weights)]

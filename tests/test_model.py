@@ -18,6 +18,7 @@ from bracketeer.plans.model import (
     choose_c,
     fit_matchup_model,
     log_loss_expr,
+    penalty_search,
     predict,
     with_probabilities,
 )
@@ -120,6 +121,33 @@ def test_choose_c_prefers_smaller_on_ties():
     assert choose_c([(10.0, 0.8), (0.1, 0.7)]) == 10.0
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_search_matches_separate_exact_fits(spark, synthetic, parts):
+    X, y, vec = synthetic
+    folded = vec.drop("features").withColumn("Fold", F.expr("cast(abs(hash(Team1_Seed)) % 3 as int)"))
+    table = folded.toPandas()
+    X, y, fold = table[FEATURES].to_numpy(), table.Result.to_numpy(), table.Fold.to_numpy()
+    for C, share in penalty_search(folded.repartition(parts), Options(c_grid_size=4)):
+        right = []
+        for f in range(3):
+            theta = newton(X[fold != f], y[fold != f], C)
+            right.append(np.mean((X[fold == f] @ theta[:-1] + theta[-1] > 0) == (y[fold == f] == 1)))
+        assert share == pytest.approx(np.mean(right), abs=1e-9)
+
+
+def test_search_ends_when_labels_are_one_sided_or_separable(spark):
+    rows = [(*[float(i > 9)] * len(FEATURES), float(i > 9), i % 2) for i in range(20)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", Result double, Fold int")
+    assert {share for _, share in penalty_search(df, Options())} == {1.0}
+    assert {share for _, share in penalty_search(df.where("Result = 1"), Options())} == {1.0}
+
+
+def test_rounding_noise_is_no_feature(spark, rows_with_gaps):
+    *_, train, _ = rows_with_gaps
+    noisy = train.withColumn(FEATURES[-1], F.lit(0.48) + F.col("GameID") % 3 * 1e-16)
+    assert abs(fit_matchup_model(noisy, Options(c_grid_size=2)).model.coefficients[-1]) < 1e-9
+
+
 def exact_model(X, y, C):
     theta = newton(X, y, C)
     return theta[:-1], lambda Z: 1 / (1 + np.exp(-(Z @ theta[:-1] + theta[-1])))

@@ -59,6 +59,10 @@ def test_backtests_agree_with_each_other(spark, small_dir):
     assert alone.Rows == per_season[2017]
     again = all_rows.where("Season = 2017").agg(model_jobs.log_loss_expr()).first()[0]
     assert again == pytest.approx(alone.LogLoss, abs=1e-4)
+    bands = model_jobs.calibration_table(spark, small_dir, opts).toPandas()
+    assert bands.Rows.sum() == sum(per_season.values()) and bands.MeanPred.between(bands.Band / 10, bands.Band / 10 + 0.1).all()
+    windows = {r.Seasons: r for r in model_jobs.training_window_sweep(spark, small_dir, opts=opts).collect()}
+    assert sorted(windows) == list(range(1, 14)) and windows[11].LogLoss == pytest.approx(alone.LogLoss, abs=1e-4)
 
 
 def test_importance_shares_sum_to_one(spark, small_dir):
