@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Keep, per ``key``, the row with the greatest ``version``.
+def latest_version(df: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep, per ``key``, the row with the greatest ``version``; only ``columns`` of it, by default all.
 
     Rows equal in key and version must be copies.  ``max_by`` over a struct
-    of the whole row is an aggregate, so repeats collapse map-side before the
-    shuffle and a hot key never lands whole in one task.
+    of the columns is an aggregate, so repeats collapse map-side before the
+    shuffle and a hot key never lands whole in one task.  Columns left out are
+    neither read nor shuffled.
     """
-    cols = df.columns
+    cols = columns or df.columns
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
     return picked.select("_row.*").select(*cols)
 

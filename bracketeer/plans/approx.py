@@ -11,7 +11,7 @@ from bracketeer.functions.metrics import add_box_score_metrics
 from bracketeer.plans.history import history_of
 from bracketeer.plans.ingest import clean_games, full_rank_ordinals
 from bracketeer.plans.inputs import Inputs
-from bracketeer.plans.reports import team_lines
+from bracketeer.plans.reports import RESULT_COLUMNS, team_lines
 
 # Accuracy of the quantile sketch.
 QUANTILE_ACCURACY = 10000
@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 10000
 
 def approx_distinct_opponents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per season and team: exact game count and approximate distinct opponents."""
-    lines = team_lines(clean_games(Inputs(spark, base_dir)))
+    lines = team_lines(clean_games(Inputs(spark, base_dir), RESULT_COLUMNS))
     return lines.groupBy("Season", "TeamID").agg(
         F.count(F.lit(1)).alias("Games"), F.hll_sketch_estimate(F.hll_sketch_agg("OppID")).alias("Opponents"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,15 @@ def game_problems(games: DataFrame, teams: DataFrame) -> DataFrame:
     return j.withColumn("Reason", reason).drop("_w_known", "_l_known")
 
 
-def clean_games_from(tagged: DataFrame, teams: DataFrame) -> DataFrame:
-    """Current valid version of every game, ``WLoc`` cleaned, ``Kind`` kept."""
+def clean_games_from(tagged: DataFrame, teams: DataFrame, columns: Sequence[str] = CLEAN_GAME_COLUMNS) -> DataFrame:
+    """Current valid version of every game, ``WLoc`` cleaned; only ``columns``, so that others are not read."""
     valid = game_problems(tagged, teams).where(F.col("Reason").isNull()).drop("Reason")
-    current = latest_version(valid, ["GameID"], "LoadedAt")
-    return current.withColumn("WLoc", clean_venue(F.col("WLoc"))).select(*CLEAN_GAME_COLUMNS)
+    current = latest_version(valid, ["GameID"], "LoadedAt", columns)
+    return current.select(*[clean_venue(F.col(c)).alias(c) if c == "WLoc" else c for c in columns])
 
 
-def clean_games(inputs: Inputs) -> DataFrame:
-    return clean_games_from(tag_kind(inputs.regular_games, inputs.tourney_games), inputs.teams)
+def clean_games(inputs: Inputs, columns: Sequence[str] = CLEAN_GAME_COLUMNS) -> DataFrame:
+    return clean_games_from(tag_kind(inputs.regular_games, inputs.tourney_games), inputs.teams, columns)
 
 
 def clean_tourney_games(inputs: Inputs) -> DataFrame:
@@ -73,9 +74,9 @@ def clean_regular_games(inputs: Inputs) -> DataFrame:
     return clean_games_from(inputs.regular_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("regular")), inputs.teams)
 
 
-def current_games(raw: DataFrame) -> DataFrame:
-    """Per GameID the record with the latest ``LoadedAt`` (no validity check)."""
-    return latest_version(raw.select(*GAME_COLUMNS), ["GameID"], "LoadedAt")
+def current_games(raw: DataFrame, columns: Sequence[str] = GAME_COLUMNS) -> DataFrame:
+    """``columns`` of the record with the latest ``LoadedAt`` per GameID (no validity check)."""
+    return latest_version(raw, ["GameID"], "LoadedAt", columns)
 
 
 def read_clean_games(spark: SparkSession, path: str) -> DataFrame:

@@ -102,7 +102,7 @@ def unseeded_game_losses(spark: SparkSession, base_dir: str) -> DataFrame:
     ls = seeds.select("Season", F.col("TeamID").alias("LTeamID"), F.lit(True).alias("_ls"))
     out = None
     for kind, table in (("tourney", "tourney_games"), ("regular", "regular_games")):
-        g = current_games(getattr(inputs, table)).select("GameID", "Season", "WTeamID", "LTeamID")
+        g = current_games(getattr(inputs, table), ["GameID", "Season", "WTeamID", "LTeamID"])
         j = g.join(ws, ["Season", "WTeamID"], "left").join(ls, ["Season", "LTeamID"], "left")
         agg = j.groupBy("Season").agg(
             F.count(F.lit(1)).alias("Games"),

@@ -7,6 +7,8 @@ winner's and the loser's line) produced in one pass with ``inline``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,30 +17,37 @@ from bracketeer.operators.asof import asof_join
 from bracketeer.plans.features import consensus_rank
 from bracketeer.plans.ingest import clean_games, clean_tourney_games, distinct_ranks, full_rank_ordinals, seed_numbers
 from bracketeer.plans.inputs import Inputs
-from bracketeer.schemas import BOX_COUNTS
+from bracketeer.schemas import BOX_COUNTS, CLEAN_GAME_COLUMNS
+
+
+# What team_lines needs when no box counts are asked for.
+RESULT_COLUMNS = ["GameID", "Season", "Kind", "DayNum", "WTeamID", "LTeamID", "WScore", "LScore", "WLoc"]
+# What a net rating needs.
+RATING_COLUMNS = ["GameID", "Season", "Kind", "DayNum", "WTeamID", "LTeamID",
+                  *[side + c for side in "WL" for c in ("FGM", "FGM3", "FGA", "FTM", "FTA", "OR", "TO")]]
 
 
-def team_lines(games: DataFrame) -> DataFrame:
+def team_lines(games: DataFrame, counts: Sequence[str] = ()) -> DataFrame:
     """One row per team and game: Season, GameID, Kind, DayNum, TeamID, OppID, Win,
-    PointsFor, PointsAgainst, Venue and the team's own 13 box counts."""
+    PointsFor, PointsAgainst, Venue and those of the team's own box counts in ``counts``."""
 
     def line(me: str, opp: str, win: bool, venue: F.Column) -> F.Column:
         return F.struct(F.col(f"{me}TeamID").alias("TeamID"), F.col(f"{opp}TeamID").alias("OppID"),
                         F.lit(win).alias("Win"), F.col(f"{me}Score").alias("PointsFor"),
                         F.col(f"{opp}Score").alias("PointsAgainst"), venue.alias("Venue"),
-                        *[F.col(me + c).alias(c) for c in BOX_COUNTS])
+                        *[F.col(me + c).alias(c) for c in counts])
 
     both = F.array(line("W", "L", True, F.col("WLoc")), line("L", "W", False, opposite_venue(F.col("WLoc"))))
     return games.select("Season", "GameID", "Kind", "DayNum", F.inline(both))
 
 
-def _games(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_games(Inputs(spark, base_dir))
+def _games(spark: SparkSession, base_dir: str, columns: Sequence[str]) -> DataFrame:
+    return clean_games(Inputs(spark, base_dir), columns)
 
 
 def team_season_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Games, wins, losses, points and venue splits per season and team."""
-    return records_from_games(_games(spark, base_dir))
+    return records_from_games(_games(spark, base_dir, RESULT_COLUMNS))
 
 
 def records_from_games(games: DataFrame) -> DataFrame:
@@ -61,14 +70,14 @@ def records_from_games(games: DataFrame) -> DataFrame:
 
 def team_season_box_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of each of a team's own box counts per season (NULLs skipped)."""
-    lines = team_lines(_games(spark, base_dir))
+    lines = team_lines(_games(spark, base_dir, CLEAN_GAME_COLUMNS), BOX_COUNTS)
     return lines.groupBy("Season", "TeamID").agg(
         F.count(F.lit(1)).alias("Games"), *[F.avg(c).alias(f"avg_{c}") for c in BOX_COUNTS])
 
 
 def pair_season_series(spark: SparkSession, base_dir: str, games: DataFrame | None = None) -> DataFrame:
     """Per season and unordered pair: meetings, wins of each, and whether the series was split."""
-    g = games if games is not None else _games(spark, base_dir)
+    g = games if games is not None else _games(spark, base_dir, ["Season", "WTeamID", "LTeamID"])
     a = F.least("WTeamID", "LTeamID")
     return series_from(g.select("Season", a.alias("TeamA"), F.greatest("WTeamID", "LTeamID").alias("TeamB"),
                                 (F.col("WTeamID") == a).alias("_a_won")))
@@ -83,7 +92,7 @@ def series_from(pairs: DataFrame) -> DataFrame:
 
 def top_teams_by_net_rating(spark: SparkSession, base_dir: str, k: int = 10, min_games: int = 10) -> DataFrame:
     """Per season, the ``k`` teams with the best mean net rating (at least ``min_games`` rated games)."""
-    g = _games(spark, base_dir)
+    g = _games(spark, base_dir, RATING_COLUMNS)
 
     def c(side: str, n: str) -> F.Column:
         return F.col(side + n).cast("double")
@@ -256,7 +265,7 @@ def rank_publication_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def season_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per season: clean game counts by kind, teams playing, seeded teams, rank rows, systems."""
     inputs = Inputs(spark, base_dir)
-    g = clean_games(inputs)
+    g = clean_games(inputs, RESULT_COLUMNS)
     games = g.groupBy("Season").agg(
         F.count(F.when(F.col("Kind") == "regular", 1)).alias("RegularGames"),
         F.count(F.when(F.col("Kind") == "tourney", 1)).alias("TourneyGames"))
@@ -277,7 +286,7 @@ def recent_form(spark: SparkSession, base_dir: str, last_games: int = 10, last_d
     """Each team's form going into the tournament: its last ``last_games`` regular-season
     games up to ``last_day`` (latest first, ties by GameID): games, wins, win rate, mean net
     rating (games with a rating) and the day of its last game."""
-    g = _games(spark, base_dir).where((F.col("Kind") == "regular") & (F.col("DayNum") <= last_day))
+    g = _games(spark, base_dir, RATING_COLUMNS).where((F.col("Kind") == "regular") & (F.col("DayNum") <= last_day))
 
     def c(side: str, n: str) -> F.Column:
         return F.col(side + n).cast("double")

@@ -31,6 +31,16 @@ def test_rank_scan_reads_only_needed_columns(spark, small_dir):
         ("SystemName", "OrdinalRank"), ("Season", "RankingDayNum", "SystemName", "TeamID", "OrdinalRank")}
 
 
+def test_game_reports_read_only_needed_columns(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # shows long schemas whole
+    try:
+        plan = _plan(reports.pair_season_series(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    read = {c.split(":")[0] for r in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for c in r.split(",")}
+    assert read == {"GameID", "Season", "WTeamID", "LTeamID", "WScore", "LScore", "LoadedAt", "TeamID"}
+
+
 def test_season_filter_reaches_rank_scan(spark, small_dir):
     b = FeatureBuilder(Inputs(spark, small_dir), Options(), 2018, 2018)
     plan = _plan(b.rank_plan())
