@@ -33,11 +33,23 @@ SYLLABLES = {"latin": "ba del for gan hal ker lin mon nor pel ras sen tor val we
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split(),
           "male": "Mr Herr Monsieur Señor Sr Господин".split(), "neutral": "Dr Prof".split()}
 
+# Keys that are known by their look, without a name before them: how they start, which surrogates keep, and the rest.
+KEY_FORMATS = {
+    "A(?:KIA|SIA)": "[0-9A-Z]{16}(?![0-9A-Za-z])", "gh[pousr]_": "[0-9A-Za-z]{36,}", "github_pat_": r"\w{22,}", r"glpat-": r"[\w-]{20,}",
+    "xox[abeoprs]-": "[0-9A-Za-z-]{10,}", "AIza": r"[\w-]{35}", r"ya29\.": r"[\w-]{20,}", "[rs]k_(?:live|test)_": "[0-9A-Za-z]{16,}",
+    "sk-(?:proj-|ant-)?": r"(?=[\w-]*\d)[\w-]{20,}", "npm_": "[0-9A-Za-z]{36}", "hf_": "[0-9A-Za-z]{30,}", "pypi-": r"[\w-]{50,}", r"SG\.": r"[\w-]{16,}\.[\w-]{16,}",
+    "eyJ": r"[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*", "Bearer ": r"[\w.~+/-]{16,}=*",
+    "-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----": r"(?:(?!-----)[\s\S]){40,}",
+}
+KEY_START = re.compile("|".join(f"{start}(?={rest})" for start, rest in KEY_FORMATS.items()))
+_LABEL = (r"(?i:pass(?:word|wd|phrase|code)|pwd|secret(?:[ _-]?key)?|token|(?:api|access|account|auth|client|encryption|private|signing)[ _-]?key)"
+          r"\\?[\"']?[ \t]*[:=]{1,2}>?[ \t]*")
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
 FINDERS = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
-    r"(?P<secret>(?<=[=:\"' ])(?:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=token=)|(?<=api_key=)|(?<=password: )|(?<=token: )"
-    r"|(?<=token = \")|(?<=secret = \")|(?<=password = \")|(?<=api_key = \"))[^\s\"']{6,})",
+    rf"(?P<secret>{_LABEL}(?:\\[\"'](?P<escaped>[^\"'\\\n]{{6,}})|(?P<quote>[\"'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.){{6,}})(?P=quote)"
+    r"|[\"']?(?!Bearer |-----BEGIN)(?P<bare>[^\s\"']{6,})))",
+    rf"(?P<key>(?<![A-Za-z0-9])(?:{'|'.join(p + body for p, body in KEY_FORMATS.items())}))",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     r"(?P<phone>(?<![\w.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-]))",
@@ -60,8 +72,14 @@ def find_entities(text: str) -> list[dict]:
             add(kind, *m.span(), m[0].lower())
         elif kind in ("card", "phone"):
             add(kind, *m.span(), re.sub(r"\D", "", m[0])[-10 if kind == "phone" else 0:])
-        elif kind in ("secret", "ip"):
+        elif kind == "ip":
             add(kind, *m.span())
+        elif kind in ("secret", "key"):
+            start, end = m.span(next((g for g in ("escaped", "quoted", "bare") if m[g]), "key"))
+            known = KEY_START.match(text, start, end)
+            start, end = known.end() if known else start, start + len(text[start:end].rstrip(".,;:)]}>"))
+            if start < end:
+                add("secret", start, end)
         else:
             gender = next(g for g, titles in TITLES.items() if m["title"] in titles)
             script = "cyrillic" if re.search("[а-яА-Я]", m["first"]) else "latin"

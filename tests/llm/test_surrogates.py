@@ -17,6 +17,19 @@ def test_each_kind_is_found():
         ("male latin", "John"), ("family latin", "Meier"), ("family latin", "Ivan"), ("female cyrillic", "Анна"), ("family cyrillic", "Попова")]
 
 
+def test_secrets_are_found_however_they_are_written():
+    """All keys and passwords are made up for this test."""
+    named = {'token="a1b2c3d4e5"': "a1b2c3d4e5", "password = hunter2hunter2, then": "hunter2hunter2", '{"token": "9f8e7d6c"}': "9f8e7d6c",
+             "DB_API_KEY=Zx81Zx81Zx": "Zx81Zx81Zx", 'TOKEN = "24be64439e3e49cf"': "24be64439e3e49cf", "apiKey: 'no spaces, please'": "no spaces, please",
+             r'"{\"secret\": \"q1w2e3r4\", \"n\": 1}"': "q1w2e3r4", "Password: 'unclosed1": "unclosed1"}
+    alone = {"AKIA" + "Q7" * 8: "Q7" * 8, "ghp_" + "a1B2" * 9: "a1B2" * 9, "Authorization: Bearer " + "x9y8" * 5: "x9y8" * 5,
+             "token: Bearer " + "x9y8" * 5: "x9y8" * 5, "AWS_KEY_ID=AKIA" + "Q7" * 8: "Q7" * 8, "access_key=AKIA" + "Q7" * 8: "Q7" * 8,
+             "-----BEGIN RSA PRIVATE KEY-----\n" + "Mi4/" * 20 + "\n-----END RSA PRIVATE KEY-----": "\n" + "Mi4/" * 20 + "\n"}
+    for text, secret in (named | alone).items():
+        assert [(x["kind"], x["mention"]) for x in find_entities(f"See {text} here")] == [("secret", secret)], text
+    assert not find_entities("The token was lost; a secret is no password. Task-sk-learn, AKIA and ghp_ alone.")
+
+
 def test_formats_are_kept(spark):
     docs = spark.createDataFrame([(1, TEXT, "x"), (2, "Again 1-269-555-3296. MRS X, Frau MEIER.", "y"), (3, None, "z"), (4, "", "z"),
                                   (5, "nothing to hide " * 5000, "z"), (None, TEXT, "z")], "doc_id long, text string, changes string")
