@@ -59,7 +59,10 @@ SPANS = "array<struct<start:int,end:int,kind:string,entity:string,mention:string
 
 
 def find_entities(text: str) -> list[dict]:
-    """The spans of personal data; ``entity`` is the same for all spellings of one entity."""
+    """The spans of personal data; ``entity`` is the same for all spellings of one entity.
+
+    A name that follows a title somewhere in the text is found wherever it stands alone, too.
+    """
     found = []
 
     def add(kind: str, start: int, end: int, entity: str | None = None) -> None:
@@ -86,7 +89,17 @@ def find_entities(text: str) -> list[dict]:
             if m["last"]:
                 add(f"{gender if f'{gender} {script}' in GIVEN else 'male'} {script}", *m.span("first"), m["first"].lower())
             add(f"family {script}", *m.span("last" if m["last"] else "first"), (m["last"] or m["first"]).lower())
-    return found
+    names = {}
+    for x in sorted((x for x in found if " " in x["kind"]), key=lambda x: not x["kind"].startswith("family")):
+        for name in (x["mention"], x["mention"].upper(), x["mention"].capitalize()):
+            names.setdefault(name, (x["kind"], x["entity"]))
+    if names:
+        edges = [0, *(at for x in found for at in (x["start"], x["end"])), len(text)]
+        bare = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(sorted(names, key=len, reverse=True))})(?![^\W\d_])")
+        for start, end in list(zip(edges[::2], edges[1::2])):
+            for m in bare.finditer(text, start, end):
+                add(names[m[0]][0], *m.span(), names[m[0]][1])
+    return sorted(found, key=lambda x: x["start"])
 
 
 def _luhn(digits: str) -> int:

@@ -30,6 +30,14 @@ def test_secrets_are_found_however_they_are_written():
     assert not find_entities("The token was lost; a secret is no password. Task-sk-learn, AKIA and ghp_ alone.")
 
 
+def test_a_name_keeps_its_surrogate_without_its_title(spark):
+    text = "Meier called. Mr. Meier met Mrs. Eva Braun-Lang. MEIER's dog likes Eva; Braun-Lang and Meiers do not. Mail meier@mail.example.org."
+    out = replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    again = re.fullmatch(r"(\w+) called\. Mr\. \1 met Mrs\. (\w+) ([\w-]+)\. (\w+)'s dog likes \2; \3 and Meiers do not\. Mail \w+@[\w.]+\.example\.", out.text)
+    assert again and again[4] == again[1].upper() and not {"Meier", "Eva", "Braun-Lang"} & set(again.groups()), out.text
+    assert out.replaced == 8
+
+
 def test_formats_are_kept(spark):
     docs = spark.createDataFrame([(1, TEXT, "x"), (2, "Again 1-269-555-3296. MRS X, Frau MEIER.", "y"), (3, None, "z"), (4, "", "z"),
                                   (5, "nothing to hide " * 5000, "z"), (None, TEXT, "z")], "doc_id long, text string, changes string")
