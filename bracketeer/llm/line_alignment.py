@@ -1,19 +1,25 @@
-"""Removing passages that a document shares with an earlier one, by aligning the two line by line.
-
-Documents that overlap are found through rare line hashes: for each line, the
-hash of it and as many lines after it as make up fifty words.  A prose line is
-mostly long enough alone.  Every later document with such a hash is aligned
-with the first one that has it, so a passage in a thousand documents makes a
-thousand pairs, not half a million.  Each shared passage of fifty words has
-such a hash at its start, so none is missed, and its first copy stays.
+"""Removing passages of fifty words that a document shares with an earlier one, wherever in a line they start or end.
+
+Each passage is known by a hash of its fifty words.  Hashing one at every word
+of a corpus would take more space than its texts, so shorter runs of words
+come first: of the runs of 25 words in a passage, the one with the least hash
+stands for it.  Two equal passages have the same one, so only where it occurs
+in several documents are whole passages hashed and compared.
+
+Every later document with a passage is aligned with the first one that has it,
+so a passage in a thousand documents makes a thousand pairs, not half a
+million.  The alignment is a patience diff of whole passages, so that shorter
+runs in common, such as headings, cannot displace one.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,25 +29,34 @@ from bracketeer.llm.texts import map_texts
 from bracketeer.session import checkpoint_root
 
 LEAST_WORDS = 50
-LINES = "lines array<long>, words array<int>, passages array<long>"
-
-
-def hashed_lines(text: str) -> tuple[list[int], list[int], list[int]]:
-    """The hash and number of words of each line, white space aside, and the hashes of passages of fifty words."""
-    split = [line.split() for line in text.split("\n")]
-    lines = [xxhash.xxh64_intdigest(" ".join(w).encode("utf-8", "surrogatepass")) - (1 << 63) for w in split]
-    words = [len(w) for w in split]
-    passages, end, held = set(), 0, 0
-    for start, own in enumerate(words):
-        while end < len(words) and held < LEAST_WORDS:
-            held += words[end]
-            end += 1
-        if held < LEAST_WORDS:
-            break
-        if own:
-            passages.add(xxhash.xxh64_intdigest(b"".join(x.to_bytes(8, "big", signed=True) for x in lines[start:end] )) - (1 << 63))
-        held -= own
-    return lines, words, sorted(passages)
+RUN = LEAST_WORDS // 2
+FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among 64-bit numbers
+
+
+def hashed_words(text: str) -> np.ndarray:
+    """The hash of each word."""
+    words = text.split()
+    known = {w: xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in set(words)}
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def run_hashes(items: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the hash and the end of the shortest run from it that has ``least`` words; none for the last ones."""
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    ends = np.searchsorted(total, total[:-1] + least)
+    ends = ends[ends <= len(items)]
+    power, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(items), f, np.uint64)), dtype=np.uint64)
+                      for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items * power[:-1], dtype=np.uint64)])
+    return (sums[ends] - sums[:len(ends)]) * inverse[:len(ends)], ends
+
+
+def _marks(items: np.ndarray) -> np.ndarray:
+    """For each passage, the least hash of the runs in it."""
+    if len(items) < LEAST_WORDS:
+        return np.zeros(0, np.int64)
+    runs = run_hashes(items, np.ones(len(items), np.int64), RUN)[0].view(np.int64)
+    return np.lib.stride_tricks.sliding_window_view(runs, LEAST_WORDS - RUN + 1).min(axis=1)
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -100,51 +115,93 @@ def patience_matches(a: Sequence, b: Sequence) -> list[tuple[int, int]]:
 
 
 def common_lines(early: Sequence[int], late: Sequence[int], words: Sequence[int]) -> list[int]:
-    """The lines of ``late`` in aligned blocks of at least fifty words, in whatever order the blocks stand."""
-    late, cut = list(late), []
-    while True:
-        blocks: list[list[tuple[int, int]]] = []
-        for i, j in patience_matches(early, late):
-            if blocks and blocks[-1][-1] == (i - 1, j - 1):
-                blocks[-1].append((i, j))
-            else:
-                blocks.append([(i, j)])
-        new = [j for block in blocks if sum(words[j] for _, j in block) >= LEAST_WORDS for _, j in block]
-        if not new:
-            return sorted(cut)
-        cut += new
-        for j in new:
-            late[j] = None
+    """The items of ``late``, lines or single words, in passages of at least fifty words that ``early`` has in any place.
+
+    ``words`` has the number of words of each item of ``late``.
+    """
+    late, early = np.asarray(late, np.uint64), np.asarray(early, np.uint64)
+    size = dict(zip(late.tolist(), words))
+    old, _ = run_hashes(early, np.array([size.get(x, LEAST_WORDS) for x in early.tolist()], np.int64), LEAST_WORDS)
+    new, ends = run_hashes(late, np.asarray(words, np.int64), LEAST_WORDS)
+    old, open_ = old[np.isin(old, new)].tolist(), np.flatnonzero(np.isin(new, old))
+    edges = np.zeros(len(late) + 1, np.int64)
+    while len(open_):
+        found = np.unique(new[open_[[j for _, j in patience_matches(old, new[open_].tolist())]]])
+        same = np.isin(new[open_], found)  # further copies of a passage go with it
+        np.add.at(edges, open_[same], 1)
+        np.add.at(edges, ends[open_[same]], -1)
+        open_ = open_[~same]
+    return np.flatnonzero(np.cumsum(edges[:-1])).tolist()
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of the passages that one of the given marks stands for."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            items = hashed_words(batch.column(1)[at].as_py())
+            shared = np.isin(_marks(items), batch.column(2)[at].values.to_numpy())
+            found = np.unique(run_hashes(items, np.ones(len(items), np.int64), LEAST_WORDS)[0][shared]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[at].as_py()] * len(found), batch.schema[0].type), pa.array(found)],
+                                             names=["id", "passage"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, 256):
-            batch = whole.slice(at, 256)
-            cut = [common_lines(*(v.as_py() for v in row)) for row in zip(*batch.columns[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cut, pa.list_(pa.int32()))], names=["id", "cut"])
+    """Where the words in common start and end, by turns."""
+    for batch in batches:
+        cut = []
+        for early, late in zip(batch.column(1), batch.column(2)):
+            items = hashed_words(late.as_py())
+            inside = np.zeros(len(items) + 2, np.int8)
+            inside[np.array(common_lines(hashed_words(early.as_py()), items, np.ones(len(items), np.int64)), np.int64) + 1] = 1
+            cut.append(np.flatnonzero(np.diff(inside)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cut, pa.list_(pa.int32()))], names=["id", "cut"])
+
+
+def without_words(text: str, cut: Sequence[int]) -> tuple[str, int]:
+    """The text without the words between each two positions in ``cut``, and how many lines lost words or went."""
+    gone = np.zeros(len(text.split()), bool)
+    for start, end in zip(cut[::2], cut[1::2]):
+        gone[start:end] = True
+    kept, at, removed = [], 0, 0
+    for line in text.split("\n"):
+        words = re.findall(r"\s*\S+", line)
+        own = gone[at:at + len(words)]
+        inside = own.all() if words else 0 < at < len(gone) and gone[at - 1] and gone[at]
+        removed += bool(inside or own.any())
+        if not inside:
+            rest = "".join(w for w, g in zip(words, own) if not g)
+            kept.append(line if not own.any() else rest.lstrip() if own[0] else rest)
+        at += len(words)
+    return "\n".join(kept), removed
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(text, 0) if cut is None else without_words(text, cut) for text, cut in zip(*(c.to_pylist() for c in batch.columns[1:]))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())],
+                                         names=[batch.schema[0].name, "text", "removed"])
 
 
 def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row its id, ``text`` without the lines that an earlier document has, and ``removed``, how many lines went.
+    """Per row its id, ``text`` without the passages that an earlier document has, and ``removed``, how many lines lost words.
 
     The document with the smaller id is the earlier one.  A null text stays
     null; rows with a null id stay as they are.  Ids are taken as unique.
     """
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
-    lines = map_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, lambda: hashed_lines, LINES).withColumnRenamed(
-        id_col, "id").where(F.size("passages") > 0).checkpoint()
-    passages = lines.select("id", F.explode("passages").alias("passage"))
-    firsts = passages.groupBy("passage").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
-    pairs = passages.join(firsts, "passage").where("id > first").select("id", "first").distinct()
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marks = map_texts(texts, "id", "text", lambda: lambda text: (np.unique(_marks(hashed_words(text))),), "marks array<long>").select(
+        "id", F.explode("marks").alias("mark")).checkpoint()
+    shared = marks.join(marks.groupBy("mark").count().where("count > 1"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"))
+    passages = texts.join(shared, "id").select("id", "text", "marks").mapInArrow(_passages, f"id {kind}, passage long").checkpoint()
+    firsts = passages.groupBy("passage").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = passages.join(firsts, "passage").where("id > first").select("id", "first").distinct().checkpoint()
     cut = (
-        pairs.join(lines.select(F.col("id").alias("first"), F.col("lines").alias("early")), "first")
-        .join(lines.select("id", F.col("lines").alias("late"), "words"), "id").select("id", "early", "late", "words")
+        pairs.join(texts.select(F.col("id").alias("first"), F.col("text").alias("early")), "first")
+        .join(texts.withColumnRenamed("text", "late"), "id").select("id", "early", "late")
         .mapInArrow(_aligned, f"id {kind}, cut array<int>")
-        .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")).where(F.size("cut") > 0)
+        .groupBy("id").agg(F.flatten(F.collect_list("cut")).alias("cut"))
     )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("cut", i))
-    return docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(cut, F.col("_id") == F.col("id"), "left").select(
-        F.col("_id").alias(id_col), F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size("cut"), F.lit(0)).alias("removed"))
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(cut, F.col("_id") == F.col("id"), "left")
+    return rows.select(F.col("_id").alias(id_col), "text", "cut").mapInArrow(_cut, f"`{id_col}` {kind}, text string, removed int")

@@ -26,6 +26,16 @@ def test_blocks_are_found_in_any_order():
     assert common_lines(early, [1, 9, 2, 9, 3, 9, 4], words) == []
 
 
+def test_passages_may_start_and_end_inside_lines(spark):
+    words = [f"w{i}" for i in range(90)]
+    shared, other = " ".join(words[20:70]), " ".join(words[20:69])
+    texts = {1: " ".join(words[20:50]) + " but else", 2: " ".join(words[:40]) + "\n" + " ".join(words[40:]), 3: f"a line {shared} goes on\nend",
+             4: f"too short {other} ends"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed) for r in remove_shared_passages(docs).collect()}
+    assert got == {k: (v, 0) for k, v in texts.items()} | {3: ("a line goes on\nend", 1)}
+
+
 def test_the_first_copy_of_each_passage_stays(spark):
     long, parts, short = prose(70, 1), "\n".join(prose(20, s) for s in (2, 3, 4)), prose(12, 5)
     texts = {1: f"{short}\n{long}", 2: f"own words\n{long}\nmore", 3: f"{parts}\n{short}", 4: f"{short}\nx\n{parts}\n{long}\ny",
