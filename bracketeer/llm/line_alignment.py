@@ -137,12 +137,12 @@ def common_lines(early: Sequence[int], late: Sequence[int], words: Sequence[int]
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes of the passages that one of the given marks stands for."""
     for batch in batches:
+        out = []
         for at in range(batch.num_rows):
             items = hashed_words(batch.column(1)[at].as_py())
             shared = np.isin(_marks(items), batch.column(2)[at].values.to_numpy())
-            found = np.unique(run_hashes(items, np.ones(len(items), np.int64), LEAST_WORDS)[0][shared]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[at].as_py()] * len(found), batch.schema[0].type), pa.array(found)],
-                                             names=["id", "passage"])
+            out.append(np.unique(run_hashes(items, np.ones(len(items), np.int64), LEAST_WORDS)[0][shared]).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], names=["id", "passages"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +191,11 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marks = map_texts(texts, "id", "text", lambda: lambda text: (np.unique(_marks(hashed_words(text))),), "marks array<long>").select(
-        "id", F.explode("marks").alias("mark")).checkpoint()
+    marks = map_texts(texts, "id", "text", lambda: lambda text: (np.unique(_marks(hashed_words(text))),), "marks array<long>").checkpoint().select(
+        "id", F.explode("marks").alias("mark"))
     shared = marks.join(marks.groupBy("mark").count().where("count > 1"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"))
-    passages = texts.join(shared, "id").select("id", "text", "marks").mapInArrow(_passages, f"id {kind}, passage long").checkpoint()
+    passages = texts.join(shared, "id").select("id", "text", "marks").mapInArrow(_passages, f"id {kind}, passages array<long>").checkpoint().select(
+        "id", F.explode("passages").alias("passage"))
     firsts = passages.groupBy("passage").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = passages.join(firsts, "passage").where("id > first").select("id", "first").distinct().checkpoint()
     cut = (

@@ -26,6 +26,11 @@ def test_blocks_are_found_in_any_order():
     assert common_lines(early, [1, 9, 2, 9, 3, 9, 4], words) == []
 
 
+def test_short_lines_do_not_displace_a_passage():
+    u, p, v, x, w, q, r, s = range(1, 9)
+    assert common_lines([u, p, v, x, w], [q, x, r, p, s], [5, 3, 5, 60, 5]) == [3]
+
+
 def test_passages_may_start_and_end_inside_lines(spark):
     words = [f"w{i}" for i in range(90)]
     shared, other = " ".join(words[20:70]), " ".join(words[20:69])
