@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketeer.llm import additive_model, bpe, exact, kneser_ney, line_alignment, mixing, simhash, surrogates, warc
+from bracketeer.llm import (additive_model, bpe, collocations, exact, kneser_ney, line_alignment, mixing, simhash, suffix_arrays, surrogates,
+                            tokenizer_spans, warc)
 from bracketeer.operators.folds import positional_index
 from bracketeer.session import checkpoint_root, run_path
 
@@ -109,3 +110,22 @@ def private_data_replaced(spark: SparkSession, base_dir: str) -> DataFrame:
 def shared_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, its text without the passages that an earlier document has."""
     return line_alignment.remove_shared_passages(_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    found = collocations.collocations(_table(spark, base_dir, "documents"))
+    return collocations.strongest(found, 2000).withColumn("rank", F.col("rank").cast("long"))
+
+
+def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how much of it repeats earlier strings of a hundred bytes, and the digest of what is left."""
+    found = suffix_arrays.remove_repeated_strings(_table(spark, base_dir, "documents"))
+    removed = F.aggregate(F.transform("removed", lambda at, i: F.when(i % 2 == 0, -at).otherwise(at)), F.lit(0).cast("long"), lambda x, y: x + y)
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.floor(F.size("removed") / 2).alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how the tokens of a byte-level and a piece tokenizer fit together."""
+    return tokenizer_spans.align_tokens(_table(spark, base_dir, "documents"), tokenizer_spans.read_vocabularies())
