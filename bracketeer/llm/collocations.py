@@ -153,7 +153,8 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     Null texts are empty, and texts without a language have the language "und".
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")), F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
-    return texts.mapInArrow(_runs, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    runs = texts.mapInArrow(_runs, "lang string, phrase string, n long")  # summed up by task, so that Spark need not do it again
+    return runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 10, inside: float = 0.5) -> DataFrame:
