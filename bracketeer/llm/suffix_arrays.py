@@ -73,31 +73,31 @@ def _stretches(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     """Where windows with a shared mark start, how many follow each other, and their bytes.
 
     Of equal stretches in a task only the first keeps its bytes.  The others
-    are known to repeat it.
+    are known to repeat it.  ``again`` says that the mark stands more than once in the text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, repeats, size = {}, [], 0
 
         def rows(found: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-            columns = list(zip(*found)) or [()] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), kind, pa.int32(), pa.int32(), pa.binary()))],
-                                              names=["key", "id", "start", "n", "bytes"])
+            columns = zip(zip(*found), (pa.int64(), kind, pa.int32(), pa.int32(), pa.bool_(), pa.binary()))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["key", "id", "start", "n", "again", "bytes"])
 
         for batch in batches:
             kind = batch.schema[0].type
-            for key, text, shared, common in zip(*batch.columns):
+            for key, text, shared, common, again in zip(*batch.columns):
                 key, text = key.as_py(), text.as_py()
                 smallest = window_marks(text, least)[1].view(np.int64)
                 starts = np.flatnonzero(np.diff(smallest, prepend=smallest[0] - 1))
                 counts = np.diff(starts, append=len(smallest))
                 alone = np.isin(smallest[starts], common.values.to_numpy())
                 chosen = np.flatnonzero(alone | np.isin(smallest[starts], shared.values.to_numpy()))
-                for mark, start, n, each in zip(*(x[chosen].tolist() for x in (smallest[starts], starts, counts, alone))):
+                twice = np.isin(smallest[starts], again.values.to_numpy())
+                for mark, start, n, each, more in zip(*(x[chosen].tolist() for x in (smallest[starts], starts, counts, alone, twice))):
                     for at in range(start, start + n) if each else (start,):
                         count = 1 if each else n
                         part = text[at:at + count + least - 1]
-                        new = (xxhash.xxh3_64_intdigest(part) >> 1 if each else mark, key, at, count, part)
+                        new = (xxhash.xxh3_64_intdigest(part) >> 1 if each else mark, key, at, count, more and not each, part)
                         old = held.get(part)
                         if old is None:
                             held[part] = new
@@ -106,7 +106,7 @@ def _stretches(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                             held[part] = min(old, new, key=lambda row: row[1:3])
                             late = max(new, old, key=lambda row: row[1:3])
                             if late[1:3] != held[part][1:3]:
-                                repeats.append((mark ^ at, *late[1:4], None))
+                                repeats.append((mark ^ at, *late[1:4], False, None))
                 if size + 64 * len(repeats) > HELD_BYTES:
                     yield rows([*held.values(), *repeats], kind)
                     held, repeats, size = {}, [], 0
@@ -130,8 +130,16 @@ def _ranked(first: np.ndarray, second: np.ndarray, most: int) -> tuple[np.ndarra
     return order, np.cumsum(new)
 
 
+def _eights(text: np.ndarray, kind: str) -> np.ndarray:
+    """The eight numbers from each place on, read as one; zeros follow the text."""
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
+    return np.ndarray(len(text), kind, padded, strides=(1,)).astype(np.uint64)
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """The places of ``text`` (numbers from 0 to 255) in the order of the suffixes from there, by ``depth`` numbers at least.
+    """The places of ``text`` (numbers from 1 to 255) in the order of the suffixes from there, by ``depth`` numbers at least.
+
+    Zeros may stand between texts; suffixes that are equal up to there come in any order.
 
     Two stages: suffixes smaller than the one after them are sorted directly.
     Then a scan over the buckets of suffixes with one first number puts all
@@ -145,11 +153,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     rises = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     small = np.repeat(rises, np.diff(ends, prepend=-1))
 
-    ranks, known = text.astype(np.int64), 1
-    most = max(n, 256)
-    while known < 16:  # ranks by some numbers, which the direct sort then takes in steps
-        after = np.concatenate([ranks[known:] + 1, np.zeros(min(known, n), np.int64)])
-        order, values = _ranked(ranks, after, most)
+    most = max(n, 1 << 20)
+    first = _eights(text, ">u8") >> np.uint64(24)  # five numbers
+    ranks, known = np.empty(n, np.int64), 5
+    order, values = _ranked((first >> np.uint64(20)).astype(np.int64), (first & np.uint64((1 << 20) - 1)).astype(np.int64), most)
+    ranks[order] = values
+    while known < 20:  # the direct sort takes them in steps
+        order, values = _ranked(ranks, np.concatenate([ranks[known:] + 1, np.zeros(min(known, n), np.int64)]), most)
         ranks = np.empty(n, np.int64)
         ranks[order], known = values, known * 2
     direct = np.flatnonzero(small)
@@ -185,77 +195,87 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """How many numbers each suffix in ``order`` shares with the one before it, up to ``most``; 0 for the first."""
-    padded = np.concatenate([text, np.zeros(most + 8, np.uint8)])
-    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    eights = np.concatenate([_eights(text, "<u8"), np.zeros(most, np.uint64)])
     shared, open_ = np.zeros(len(order), np.int64), np.arange(1, len(order))
-    while len(open_):
-        at = shared[open_]
-        same = eights[order[open_] + at] == eights[order[open_ - 1] + at]
-        shared[open_] += np.where(same.all(axis=1), 8, same.argmin(axis=1))
-        open_ = open_[same.all(axis=1) & (at + 8 < most)]
+    for at in range(0, most, 8):
+        differ = eights[order[open_] + at] ^ eights[order[open_ - 1] + at]
+        lowest = differ & (~differ + np.uint64(1))
+        shared[open_] += np.where(differ == 0, 8, np.bitwise_count(lowest - np.uint64(1)) // 8)
+        open_ = open_[differ == 0]
     return np.minimum(shared, most)
 
 
-def repeated_windows(texts: Sequence[bytes], ranks: Sequence[int], least: int) -> list[np.ndarray]:
-    """For each text the starts of its windows that stand in a text with a lower rank, or earlier in the row of all windows.
+def repeated_windows(texts: Sequence[bytes], ranks: Sequence[int], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that stand earlier in the corpus: which text they are in, where they start there, and how many they are.
 
     ``ranks`` says which place in the corpus comes first: the window at ``i``
     of a text has the text's rank plus ``i``.
     """
     sizes = np.array([len(t) + 1 for t in texts])
-    joined = np.concatenate([x for t in texts for x in (np.frombuffer(t, np.uint8) + np.uint8(1), np.zeros(1, np.uint8))])
+    joined = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)  # no text holds 255
     begins = np.cumsum(sizes) - sizes
     left = np.repeat(begins + sizes - 1, sizes) - np.arange(len(joined))
     rank = np.repeat(np.array(ranks, np.int64) - begins, sizes) + np.arange(len(joined))
     order = suffix_array(joined, least)
     order = order[left[order] >= least]
-    if not len(order):
-        return [np.zeros(0, np.int64) for _ in texts]
     groups = np.flatnonzero(common_prefixes(joined, order, least) < least)
     first = np.repeat(np.minimum.reduceat(rank[order], groups), np.diff(groups, append=len(order)))
     late = np.sort(order[rank[order] > first])
-    return [part - begin for part, begin in zip(np.split(late, np.searchsorted(late, begins[1:])), begins)]
+    edges = np.flatnonzero(np.diff(late, prepend=-2) != 1)
+    text = np.searchsorted(begins, late[edges], "right") - 1
+    return text, late[edges] - begins[text], np.diff(edges, append=len(late))
 
 
 def _repeats(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Where repeated windows start and how many follow each other, from stretches in the order of their keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = {}, 0, None
+        group, held, size, last = {}, {}, 0, None  # stretches of the current mark, and of earlier ones
         out: list[tuple] = []
 
+        def close() -> None:
+            """Keep the current mark's stretches, unless it is a single one in which no window can repeat."""
+            nonlocal size
+            if len(group) > 1 or any(again for _, again in group.values()):
+                held.update((text, place) for text, (place, _) in group.items())
+                size += sum(map(len, group))
+            group.clear()
+
         def sort() -> None:
-            places = sorted({row[0] for row in held.values()})
-            ranks = {key: i << 31 for i, key in enumerate(places)}
-            for (key, at, _), late in zip(held.values(), repeated_windows(list(held), [ranks[k] + at for k, at, _ in held.values()], least)):
-                edges = np.flatnonzero(np.diff(late, prepend=-2) != 1)
-                out.extend(zip([key] * len(edges), (late[edges] + at).tolist(), np.diff(edges, append=len(late)).tolist()))
+            nonlocal size
+            if held:
+                texts, places = list(held), list(held.values())
+                ranks = {key: i << 31 for i, key in enumerate(sorted({place[0] for place in places}))}
+                found = repeated_windows(texts, [ranks[key] + at for key, at, _ in places], least)
+                out.extend((places[i][0], places[i][1] + at, n) for i, at, n in zip(*(x.tolist() for x in found)))
             held.clear()
+            size = 0
+
+        def rows() -> pa.RecordBatch:
+            columns = zip(list(zip(*out)) or [()] * 3, (kind, pa.int32(), pa.int32()))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["id", "start", "n"])
 
         for batch in batches:
             kind = batch.schema[1].type
-            for mark, *place, text in zip(*(c.to_pylist() for c in batch.columns)):
-                place = tuple(place)
+            for mark, key, at, n, again, text in zip(*(c.to_pylist() for c in batch.columns)):
+                place = (key, at, n)
                 if text is None:
                     out.append(place)
                     continue
-                if size > SORTED_BYTES and mark != last:
-                    sort()
-                    size = 0
-                last, old = mark, held.get(text)
-                if old is None:
-                    held[text] = place
-                    size += len(text)
-                elif old != place:
-                    held[text] = min(old, place)
-                    out.append(max(old, place))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (kind, pa.int32(), pa.int32()))],
-                                             names=["id", "start", "n"])
+                if mark != last:
+                    close()
+                    if size > SORTED_BYTES:
+                        sort()
+                last, old = mark, group.get(text)
+                if old and old[0] != place:
+                    out.append(max(old[0], place))
+                group[text] = (min(old[0], place), old[1] or again) if old else (place, again)
+            yield rows()
             out.clear()
+        close()
         if held:
             sort()
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, (kind, pa.int32(), pa.int32()))],
-                                             names=["id", "start", "n"])
+            yield rows()
 
     return run
 
@@ -301,10 +321,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     unclear = texts.groupBy("id").agg(F.min(digest).alias("one"), F.max(digest).alias("other")).where("one <> other").select("id")
     common = F.col("s.places") > MOST_PLACES
     own = marks.alias("m").join(shared.alias("s"), "mark").groupBy("id").agg(
-        F.collect_list(F.when(~common, F.col("mark"))).alias("shared"), F.collect_list(F.when(common, F.col("mark"))).alias("common"))
+        F.collect_list(F.when(~common, F.col("mark"))).alias("shared"), F.collect_list(F.when(common, F.col("mark"))).alias("common"),
+        F.collect_list(F.when(F.col("m.places") > 1, F.col("mark"))).alias("again"))
     repeats = (
-        long.join(own.join(unclear, "id", "left_anti"), "id").select("id", "text", "shared", "common")
-        .mapInArrow(_stretches(least), f"key long, id {kind}, start int, n int, bytes binary")
+        long.join(own.join(unclear, "id", "left_anti"), "id").select("id", "text", "shared", "common", "again")
+        .mapInArrow(_stretches(least), f"key long, id {kind}, start int, n int, again boolean, bytes binary")
         .repartition("key").sortWithinPartitions("key").mapInArrow(_repeats(least), f"id {kind}, start int, n int")
     )
     cut = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("cut"))

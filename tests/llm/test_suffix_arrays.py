@@ -30,21 +30,20 @@ def found(spark, docs, least=100):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.integers(0, 3), max_size=60))
+@given(st.lists(st.integers(1, 3), max_size=60))
 def test_suffix_array_is_sorted(numbers):
     text = np.array(numbers, np.uint8)
     order = suffix_array(text, len(text))
     assert order.tolist() == sorted(range(len(text)), key=lambda i: numbers[i:])
     shared = [next((k for k, (x, y) in enumerate(zip(numbers[a:], numbers[b:])) if x != y), min(len(text) - a, len(text) - b))
               for a, b in zip(order, order[1:])]
-    padded = np.append(text + np.uint8(1), np.uint8(0))  # so that what follows the end differs from the text
-    assert common_prefixes(padded, order, 7).tolist() == [0, *(min(x, 7) for x in shared)][:len(text)]
+    assert common_prefixes(text, order, 7).tolist() == [0, *(min(x, 7) for x in shared)][:len(text)]
 
 
 def test_long_arrays_sort_by_pairs_of_columns():
     rng = np.random.default_rng(1)
     first, second = rng.integers(0, 9, 500), rng.integers(0, 9, 500)
-    fast, slow = (suffix_arrays._ranked(first, second, most) for most in (500, 1 << 22))
+    fast, slow = (suffix_arrays._ranked(first, second, most) for most in (500, 1 << 40))
     assert (fast[0] == slow[0]).all() and (fast[1] == slow[1]).all()
 
 
