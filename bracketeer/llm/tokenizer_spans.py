@@ -15,7 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -42,16 +42,8 @@ def byte_letters() -> dict[str, int]:
 
 
 def token_ends(text: str, spans: list[tuple[int, int]], decoded: list[bytes]) -> list[int]:
-    """The byte of ``text`` at which each token ends, from its span of characters, or its bytes where it shares a character."""
-    at_char = [0]
-    for c in text:
-        at_char.append(at_char[-1] + len(c.encode("utf-8", "surrogatepass")))
-    ends, at = [], 0
-    for i, (start, end) in enumerate(spans):
-        whole = start < end and at == at_char[start] and (i + 1 == len(spans) or spans[i + 1][0] == end < spans[i + 1][1])
-        at = at_char[end] if whole else at + len(decoded[i])
-        ends.append(at)
-    return ends
+    """The byte of ``text`` at which each token ends: its span's end, or by its bytes where characters have several."""
+    return [end for _, end in spans] if text.isascii() else list(accumulate(map(len, decoded)))
 
 
 class Alignment(NamedTuple):
@@ -94,27 +86,34 @@ class Aligner:
             end_a, end_b = a_ends[i], b_ends[j]
             i, j = i + (end_a <= end_b), j + (end_b <= end_a)
             if end_a == end_b:
-                groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
+                if i - first_i == j - first_j == 1:
+                    groups.append(f"{a_ids[first_i]}|{b_ids[first_j]}")
+                else:
+                    groups.append(",".join(map(str, a_ids[first_i:i])) + "|" + ",".join(map(str, b_ids[first_j:j])))
                 first_i, first_j = i, j
         return Alignment(len(a_ids), len(b_ids), len(groups), ";".join(groups), tuple(links))
 
 
 class Stretches(dict):
-    """Numbers the stretches that a task has met, and keeps their alignments."""
+    """Numbers the stretches that a task has met, and keeps their alignments by column."""
 
     def __init__(self, aligner: Aligner):
         super().__init__()
-        self._aligner, self.rows = aligner, []
+        self._aligner, self._broken, self.columns = aligner, set(), Alignment([], [], [], [], [])
 
     def __missing__(self, stretch: str) -> int:
-        self.rows.append(self._aligner.align(stretch))
-        self[stretch] = at = len(self.rows) - 1
+        self[stretch] = at = len(self)
+        found = self._aligner.align(stretch)
+        if found is None:
+            self._broken.add(at)
+        for column, value in zip(self.columns, found or Alignment(0, 0, 0, "", ())):
+            column.append(value)
         return at
 
     def of(self, text: str) -> list[int]:
         """The numbers of a text's stretches in order; none where one has no alignment."""
         found = [self[x] for x in CUT.split(text)] if text else []
-        return [] if any(self.rows[x] is None for x in set(found)) else found
+        return found if self._broken.isdisjoint(found) else []
 
 
 def read_vocabularies(folder: str | None = None) -> tuple[str, bytes]:
@@ -139,20 +138,19 @@ def _block(known: Stretches, ids: list, texts: list[list[int]], schema: pa.Schem
     """One row for some documents: their numbers, and their links by way of the stretches and pairs that occur in them."""
     ends = np.cumsum([len(t) for t in texts])
     found = np.fromiter(chain.from_iterable(texts), np.int64, ends[-1])
-    times = np.bincount(found, minlength=len(known.rows))
+    times = np.bincount(found, minlength=len(known))
     used = np.flatnonzero(times)
-    rows = [known.rows[i] for i in used.tolist()]
-    number = np.cumsum(times > 0) - 1
-    local = number[found] if len(used) else found
-    link_ends = np.cumsum([len(r.links) for r in rows], dtype=np.int64)
-    pairs, links = np.unique(np.fromiter(chain.from_iterable(r.links for r in rows), np.int64), return_inverse=True)
+    of_stretch = [known.columns.links[i] for i in used.tolist()]
+    sizes = np.array(list(map(len, of_stretch)), np.int64)
+    pairs, links = np.unique(np.fromiter(chain.from_iterable(of_stretch), np.int64), return_inverse=True)
     counts = np.zeros(len(pairs), np.int64)
-    np.add.at(counts, links, np.repeat(times[used], np.diff(link_ends, prepend=0)))
-    sums = [_between(np.array([pick(r) for r in rows], np.int64)[local], ends).tolist()
-            for pick in (lambda r: r.n_a, lambda r: r.n_b, lambda r: r.n_groups, lambda r: len(r.links))]
-    digests = [hashlib.sha256(";".join([known.rows[i].groups for i in t]).encode()).hexdigest() if t else "" for t in texts]
+    np.add.at(counts, links, np.repeat(times[used], sizes))
+    local = (np.cumsum(times > 0) - 1)[found]
+    sums = [_between(np.array(column, np.int64)[found], ends).tolist() for column in known.columns[:3]] + [_between(sizes[local], ends).tolist()]
+    groups = known.columns.groups
+    digests = [hashlib.sha256(";".join([groups[i] for i in t]).encode()).hexdigest() if t else "" for t in texts]
     docs = [dict(zip(("id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "size"), row)) for row in zip(ids, *sums, digests, map(len, texts))]
-    binary = [x.astype(np.int32).tobytes() for x in (local, link_ends, links)]
+    binary = [x.astype(np.int32).tobytes() for x in (local, np.cumsum(sizes), links)]
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip([uuid.uuid4().int >> 65, docs, *binary, pairs, counts], schema)], schema=schema)
 
 
