@@ -483,6 +483,41 @@ SELECT Season, TeamID, count(*) AS Games, count(*) FILTER (WHERE Win) AS Wins,
 FROM k WHERE n <= 10 GROUP BY 1, 2"""
 
 # Query name -> SQL stating its result.
+TEAM_LINES = f"""
+{CLEAN_GAMES.strip()},
+team_lines AS (
+  SELECT GameID, Season, Kind, DayNum, WTeamID AS TeamID, true AS Win, WScore AS Own, LScore AS Other, WLoc AS Venue FROM clean_games
+  UNION ALL SELECT GameID, Season, Kind, DayNum, LTeamID, false, LScore, WScore, CASE WLoc WHEN 'H' THEN 'A' WHEN 'A' THEN 'H' ELSE WLoc END FROM clean_games)
+"""
+
+# A run starts where the result differs from the team's game before.
+TEAM_STREAKS_SQL = f"""
+WITH {TEAM_LINES.strip()},
+marked AS (SELECT *, Win IS DISTINCT FROM lag(Win) OVER t AS starts FROM team_lines WINDOW t AS (PARTITION BY Season, TeamID ORDER BY DayNum, GameID)),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY Season, TeamID ORDER BY DayNum, GameID) AS run FROM marked),
+runs AS (SELECT Season, TeamID, run, Win, count(*) AS n, max(DayNum) AS till FROM numbered GROUP BY ALL)
+SELECT Season, TeamID, sum(n)::BIGINT AS Games, coalesce(max(n) FILTER (Win), 0) AS LongestWin, coalesce(max(n) FILTER (NOT Win), 0) AS LongestLoss,
+  (SELECT till FROM runs w WHERE w.Season = r.Season AND w.TeamID = r.TeamID AND Win ORDER BY n DESC, run LIMIT 1) AS LongestWinEnd,
+  (SELECT CASE WHEN Win THEN n ELSE -n END FROM runs w WHERE w.Season = r.Season AND w.TeamID = r.TeamID ORDER BY run DESC LIMIT 1) AS CurrentRun
+FROM runs r GROUP BY Season, TeamID
+"""
+
+# Every earlier game of a team is compared with the game.
+REST_EFFECT_SQL = f"""
+WITH {TEAM_LINES.strip()},
+loads AS (SELECT a.GameID, a.Kind, a.Win, a.Own - a.Other AS ahead, count(b.GameID) AS n
+          FROM team_lines a LEFT JOIN team_lines b ON b.Season = a.Season AND b.TeamID = a.TeamID AND b.DayNum BETWEEN a.DayNum - 7 AND a.DayNum - 1 GROUP BY ALL)
+SELECT f.Kind, CAST(o.n - f.n AS INT) AS Gap, count(*) AS Games, count(*) FILTER (f.Win) AS FresherWins, avg(f.Win::INT) AS FresherWinRate, avg(f.ahead) AS AvgMargin
+FROM loads f JOIN loads o ON o.GameID = f.GameID AND o.Win <> f.Win WHERE f.n < o.n GROUP BY ALL
+"""
+
+VENUE_RESULTS_SQL = f"""
+WITH {TEAM_LINES.strip()},
+named AS (SELECT * REPLACE (CASE Venue WHEN 'H' THEN 'home' WHEN 'A' THEN 'away' WHEN 'N' THEN 'neutral' ELSE 'unknown' END AS Venue) FROM team_lines)
+SELECT Season, Kind, Venue, count(*) AS Lines, count(*) FILTER (Win) AS Wins, avg(Win::INT) AS WinRate, avg(Own) AS AvgPoints, avg(Own - Other) AS AvgMargin
+FROM named GROUP BY CUBE (Season, Kind, Venue)
+"""
+
 ORACLES = {
     "ingest_game_results": INGEST_GAME_RESULTS_SQL,
     "ingest_tourney_seeds": INGEST_TOURNEY_SEEDS_SQL,
@@ -523,4 +558,7 @@ ORACLES = {
     "rank_seed_agreement": RANK_SEED_AGREEMENT_SQL,
     "rank_as_of_game": RANK_AS_OF_GAME_SQL,
     "recent_form": RECENT_FORM_SQL,
+    "team_streaks": TEAM_STREAKS_SQL,
+    "rest_effect": REST_EFFECT_SQL,
+    "venue_results": VENUE_RESULTS_SQL,
 }

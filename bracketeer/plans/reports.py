@@ -75,6 +75,22 @@ def team_season_box_averages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("Games"), *[F.avg(c).alias(f"avg_{c}") for c in BOX_COUNTS])
 
 
+def venue_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wins, points and margins by season, kind of game and venue, with every subtotal; a column summed over is NULL.
+
+    Lines are summed up by all three columns first, so the subtotals are made
+    from a few rows instead of eight copies of every line.
+    """
+    lines = team_lines(_games(spark, base_dir, RESULT_COLUMNS))
+    venue = F.coalesce(F.element_at(F.create_map(*map(F.lit, ("H", "home", "A", "away", "N", "neutral"))), F.col("Venue")), F.lit("unknown"))
+    full = lines.groupBy("Season", "Kind", venue.alias("Venue")).agg(
+        F.count(F.lit(1)).alias("Lines"), F.count(F.when(F.col("Win"), 1)).alias("Wins"), F.sum("PointsFor").alias("Points"),
+        F.sum(F.col("PointsFor") - F.col("PointsAgainst")).alias("Margin"))
+    return full.cube("Season", "Kind", "Venue").agg(
+        F.sum("Lines").alias("Lines"), F.sum("Wins").alias("Wins"), (F.sum("Wins") / F.sum("Lines")).alias("WinRate"),
+        (F.sum("Points") / F.sum("Lines")).alias("AvgPoints"), (F.sum("Margin") / F.sum("Lines")).alias("AvgMargin")).where(F.col("Lines").isNotNull())
+
+
 def pair_season_series(spark: SparkSession, base_dir: str, games: DataFrame | None = None) -> DataFrame:
     """Per season and unordered pair: meetings, wins of each, and whether the series was split."""
     g = games if games is not None else _games(spark, base_dir, ["Season", "WTeamID", "LTeamID"])

@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import diff
 
-from bracketeer.plans import feature_jobs as fj, ingest, quality, reports
+from bracketeer.plans import calendars, feature_jobs as fj, ingest, quality, reports
 from bracketeer.plans.check_sql import ORACLES
 
 JOBS = {
@@ -48,6 +48,9 @@ JOBS = {
     "rank_seed_agreement": reports.rank_seed_agreement,
     "rank_as_of_game": reports.rank_as_of_game,
     "recent_form": reports.recent_form,
+    "team_streaks": calendars.team_streaks,
+    "rest_effect": calendars.rest_effect,
+    "venue_results": reports.venue_results,
 }
 
 
