@@ -30,6 +30,7 @@ from bracketeer.session import checkpoint_root
 
 LEAST_WORDS = 50
 RUN = LEAST_WORDS // 2
+MOST_SENT = 1_000_000  # ids that go to every task
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among 64-bit numbers
 
 
@@ -182,6 +183,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=[batch.schema[0].name, "text", "removed"])
 
 
+def _among(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows with one of the ids, or without (``left_anti``).
+
+    Ids that fit into every task are sent there, so that the other texts are
+    not shuffled.  More ids are joined by a shuffle.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "id", how)
+
+
 def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id, ``text`` without the passages that an earlier document has, and ``removed``, how many lines lost words.
 
@@ -193,16 +203,19 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = map_texts(texts, "id", "text", lambda: lambda text: (np.unique(_marks(hashed_words(text))),), "marks array<long>").checkpoint().select(
         "id", F.explode("marks").alias("mark"))
-    shared = marks.join(marks.groupBy("mark").count().where("count > 1"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"))
-    passages = texts.join(shared, "id").select("id", "text", "marks").mapInArrow(_passages, f"id {kind}, passages array<long>").checkpoint().select(
-        "id", F.explode("passages").alias("passage"))
+    shared = marks.join(marks.groupBy("mark").count().where("count > 1"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")).checkpoint()
+    passages = _among(texts, shared.select("id")).join(shared, "id").select("id", "text", "marks").mapInArrow(
+        _passages, f"id {kind}, passages array<long>").checkpoint().select("id", F.explode("passages").alias("passage"))
     firsts = passages.groupBy("passage").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = passages.join(firsts, "passage").where("id > first").select("id", "first").distinct().checkpoint()
+    early, late = (_among(texts, pairs.select(F.col(name).alias("id")).distinct()) for name in ("first", "id"))
     cut = (
-        pairs.join(texts.select(F.col("id").alias("first"), F.col("text").alias("early")), "first")
-        .join(texts.withColumnRenamed("text", "late"), "id").select("id", "early", "late")
+        pairs.join(early.select(F.col("id").alias("first"), F.col("text").alias("early")), "first")
+        .join(late.withColumnRenamed("text", "late"), "id").select("id", "early", "late")
         .mapInArrow(_aligned, f"id {kind}, cut array<int>")
         .groupBy("id").agg(F.flatten(F.collect_list("cut")).alias("cut"))
     )
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(cut, F.col("_id") == F.col("id"), "left")
-    return rows.select(F.col("_id").alias(id_col), "text", "cut").mapInArrow(_cut, f"`{id_col}` {kind}, text string, removed int")
+    rows, changed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), pairs.select("id").distinct()
+    shorter = _among(rows, changed).join(cut, "id").select(F.col("id").alias(id_col), "text", "cut").mapInArrow(
+        _cut, f"`{id_col}` {kind}, text string, removed int")
+    return shorter.union(_among(rows, changed, "left_anti").select("id", "text", F.lit(0)))

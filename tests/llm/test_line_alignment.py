@@ -50,3 +50,15 @@ def test_the_first_copy_of_each_passage_stays(spark):
     got = {r.doc_id: r.text for r in remove_shared_passages(docs.repartition(3)).collect()}
     assert got == want | {None: long}
     assert remove_shared_passages(docs.where("false")).count() == 0
+
+
+def test_documents_match_a_plain_search(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    seen, want = set(), {}
+    for key, text in sorted(map(tuple, docs.collect())):
+        words = (text or "").split()
+        runs = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        gone = {j for i, run in enumerate(runs) if run in seen for j in range(i, i + 50)}
+        want[key] = [w for i, w in enumerate(words) if i not in gone]
+        seen.update(runs)
+    assert {r.doc_id: (r.text or "").split() for r in remove_shared_passages(docs).collect()} == want
