@@ -32,16 +32,19 @@ def source_targets(sources: DataFrame, budget: float, most: float) -> DataFrame:
         capped_before, level = n, (budget - capped) / free
 
 
-def mix(sizes: DataFrame, weights: DataFrame, share: float, most: float = 2.0, seed: int = 0) -> DataFrame:
+def mix(sizes: DataFrame, weights: DataFrame, share: float, most: float = 2.0, seeds: int = 64) -> DataFrame:
     """How often the mix takes each document.
 
     ``sizes`` has ``id``, ``source`` and ``size``; ``weights`` has ``source``
     and ``weight``.  All sources together get ``share`` times the sum of
     sizes.  A source's rate is its target over its size: each document is
-    taken floor(rate) times, and once more if the hash of its id and ``seed``
-    falls below the fraction, so reruns agree.  Adds ``source_size``,
-    ``target`` and ``copies``.  Null sources are one source; a source without
-    a weight, or with empty texts only, is not taken.
+    taken floor(rate) times, and once more if a draw from the hash of its id
+    and a seed falls below the fraction.  A few long documents can draw a
+    small source far from its target, so ``seeds`` seeds are tried and each
+    source keeps the one that comes nearest.  Reruns agree.  Adds
+    ``source_size``, ``target`` and ``copies``.  Null sources are one source; a
+    source without a weight, or with empty texts only, is not taken.  Rows that
+    repeat an id draw alike.
     """
     checkpoint_root(sizes.sparkSession)
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -52,9 +55,13 @@ def mix(sizes: DataFrame, weights: DataFrame, share: float, most: float = 2.0, s
     targets = source_targets(sources, share * total, most).select(
         F.col("source").alias("_source"), "source_size", "target").checkpoint()
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) * F.lit(2.0 ** -53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
-    return (
-        sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-        .withColumn("copies", copies)
-    )
+    rated = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+
+    def copies(seed: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64("id", seed), 11) * F.lit(2.0 ** -53)
+        return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
+
+    tried = rated.groupBy("source", "target").agg(*[F.sum(copies(F.lit(i)) * F.col("size")).alias(f"taken{i}") for i in range(seeds)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken{i}") - F.col("target")), F.lit(i).alias("seed")) for i in range(seeds)]))
+    best = tried.select(F.col("source").alias("_source"), nearest["seed"].alias("_seed")).checkpoint()
+    return rated.join(best, F.col("source").eqNullSafe(F.col("_source"))).withColumn("copies", copies(F.col("_seed"))).drop("_source", "_seed")

@@ -1,10 +1,12 @@
 """Mixing sources to target weights."""
 
+import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from bracketeer.llm.jobs import mix_shares
+from bracketeer.llm.jobs import mix_shares, source_mix
 from bracketeer.llm.mixing import source_targets
 
 
@@ -53,3 +55,9 @@ def test_documents_are_taken_near_the_rate(spark, odd_docs, no_docs):
 def test_reruns_agree(odd_docs):
     once, again = ({(r.doc_id, r.copies) for r in mix_shares(d).collect()} for d in (odd_docs, odd_docs.repartition(7)))
     assert once == again
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_every_source_comes_near_its_target(spark, data_root, sf):
+    sources = source_mix(spark, os.path.join(data_root, sf)).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(sources) > 1 and all(r.taken == pytest.approx(r.target, rel=0.05) for r in sources)
