@@ -8,8 +8,10 @@ expression too rare to tell anything gets nearly the same likelihood from
 either model, and one never seen gets the same.
 
 Toxic words are few among many ordinary ones.  So the two log-likelihoods are
-compared word by word, divided by the word's length, and a text's ratio is the
-mean over its most toxic words: two, and one more for every 800 bytes.
+compared word by word, divided by the word's length.  The ratio of a stretch of
+text is the mean over its most toxic words: two, and one more for every 800
+bytes.  A text's ratio is that of its worst stretch of 2,000 bytes, so a toxic
+passage counts the same in a text of any length.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ ORDER = 6
 DISCOUNT = 0.75
 BUCKETS = 2_097_143  # a prime; bounds the tables that are sent to every task
 MOST_CALIBRATION = 20_000
+STRETCH = 2000  # bytes
 BYTES_A_WORD, LEAST_WORD = 800, 4  # length per word that counts; bytes, with the space, of the shortest
 
 
@@ -100,6 +103,11 @@ def _table(ratios: DataFrame) -> np.ndarray:
     return table
 
 
+def _top(ratios: np.ndarray, most: int) -> float:
+    """The mean of the highest ratios."""
+    return float(ratios.mean() if len(ratios) <= most else np.partition(ratios, len(ratios) - most)[-most:].mean())
+
+
 @dataclass
 class RatioModel:
     """The table of ratios, and the line that turns a text's ratio into log-odds."""
@@ -109,13 +117,17 @@ class RatioModel:
     base: float = 0.0
 
     def ratio(self, text: str) -> float:
-        """The mean ratio of the text's most toxic words; 0 for a text without words."""
+        """The ratio of the text's worst stretch; 0 for a text without words."""
         found = grams(text)
         word = np.cumsum((found & 255) <= 32)
         length = np.bincount(word)
+        ends = np.cumsum(length)[length >= LEAST_WORD]
         ratios = (np.bincount(word, self.table[found % BUCKETS]) / np.maximum(length, 1))[length >= LEAST_WORD]
-        most = min(len(ratios), 2 + len(found) // BYTES_A_WORD)
-        return float(np.partition(ratios, len(ratios) - most)[len(ratios) - most:].mean()) if most else 0.0
+        if not len(ratios):
+            return 0.0
+        starts = range(0, max(1, len(found) - STRETCH // 2), STRETCH // 2)  # each stretch overlaps half of the next
+        edges = np.searchsorted(ends, [(at, at + STRETCH) for at in starts], "right").tolist()
+        return max(_top(ratios[a:b], 2 + min(STRETCH, len(found) - at) // BYTES_A_WORD) for at, (a, b) in zip(starts, edges) if a < b)
 
 
 def _line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -51,3 +51,18 @@ def test_ratios_match_a_count_by_hand(spark):
         p0, p1 = (max(count[c].get(g, 0) - 0.75, 0) * sum(sizes) / sizes[c] + shared for c in (0, 1))
         assert got[g] == pytest.approx(np.log(p1 / p0))
     assert got.keys() == seen
+
+
+def test_a_toxic_passage_counts_in_a_text_of_any_length(spark):
+    """The words are made up for the test."""
+    rng = np.random.default_rng(0)
+    words = ["".join(rng.choice(list("abcdefghijklm"), 7)) for _ in range(300)]
+    bad = ["".join(rng.choice(list("nopqrstuvwxyz"), 7)) for _ in range(20)]
+    texts = [" ".join(rng.choice(words, 60)) for _ in range(200)]
+    toxic = [" ".join([*rng.choice(words, 30), *rng.choice(bad, 6), *rng.choice(words, 30)]) for _ in range(100)]
+    docs = spark.createDataFrame([(i, t, int(i >= 200)) for i, t in enumerate([*texts, *toxic])], "doc_id long, text string, label int")
+    model = fit_toxicity(docs, docs.select("doc_id", "label"))
+    long = " ".join(rng.choice(words, 8000))
+    tried = spark.createDataFrame([(0, long), (1, long + " " + toxic[0]), (2, toxic[1] + " " + long), (3, toxic[2])], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_toxicity(tried, model).collect()}
+    assert scores[0] < 0.3 < min(scores[1], scores[2], scores[3])
