@@ -185,25 +185,23 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id, ``text`` with surrogates, and ``replaced``, how many mentions were.
 
-    A null text stays null.  Ids are taken as unique.  A row without an id gets
-    a null text, since its mentions cannot be told from those of other rows.
+    A null text stays null.  Changes belong to the text and not to the row's
+    id, so missing and repeated ids make no difference, and equal texts change alike.
     """
     checkpoint_root(docs.sparkSession)
-    found = map_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, lambda: lambda text: (find_entities(text),), f"spans {SPANS}").where(
-        F.size("spans") > 0).checkpoint()
-    mentions = found.select(F.col(id_col).alias("id"), F.explode("spans").alias("x")).select("id", "x.*")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), F.unhex(F.sha2(F.col(text_col), 256)).alias("_text"))
+    found = map_texts(rows.where("text is not null"), "_text", "text", lambda: lambda text: (find_entities(text),), f"spans {SPANS}").where(
+        F.size("spans") > 0).dropDuplicates(["_text"]).checkpoint()
+    mentions = found.select(F.col("_text").alias("id"), F.explode("spans").alias("x")).select("id", "x.*")
     made = assign_surrogates(mentions.select("kind", "entity").distinct(), key).withColumnRenamed("made", "surrogate").checkpoint()
     changes = (
         mentions.join(made, ["kind", "entity"]).select("id", "start", "end", "mention", "surrogate", "kind")
-        .mapInArrow(_map_rows(poured), "id {}, start int, end int, mention string, surrogate string, kind string, made string".format(
-            found.schema[0].dataType.simpleString()))
+        .mapInArrow(_map_rows(poured), "id binary, start int, end int, mention string, surrogate string, kind string, made string")
         .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "made"))).alias("changes"))
     )
     text, before = F.col("text"), lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get("changes", i - 1)["end"])
     pieces = F.transform("changes", lambda c, i: F.concat(F.substring(text, before(i) + 1, c["start"] - before(i)), c["made"]))
     rest = F.substring(text, F.element_at("changes", -1)["end"] + 1, F.length(text))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    joined = rows.join(changes, F.col("_id") == F.col("id"), "left")
-    return joined.select(
-        F.col("_id").alias(id_col), F.when(F.col("_id").isNull(), F.lit(None)).when(F.col("changes").isNull(), text)
-        .otherwise(F.concat(F.array_join(pieces, ""), rest)).alias("text"), F.coalesce(F.size("changes"), F.lit(0)).alias("replaced"))
+    return rows.join(changes, F.col("_text") == F.col("id"), "left").select(
+        F.col("_id").alias(id_col), F.when(F.col("changes").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest)).alias("text"),
+        F.coalesce(F.size("changes"), F.lit(0)).alias("replaced"))

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from bracketeer.llm.surrogates import assign_surrogates, find_entities, poured, replace_entities, surrogate
 
 TEXT = ('Mail Jo.Doe+x@mail.example.org or +1 (269) 555-3296, then 269-555-3296 from 10.2.33.4. Card 4111 1111 1111 1111. '
@@ -51,7 +53,9 @@ def test_formats_are_kept(spark):
     again = re.fullmatch(pattern, out)
     assert again, out
     assert rows[2].text.startswith(f"Again 1-{again[1]}-{again[2]}. ") and rows[2].text.endswith(f"Frau {again[3].upper()}.")
-    assert (rows[3].text, rows[4].text, rows[5].text, rows[5].replaced, rows[None].text) == (None, "", "nothing to hide " * 5000, 0, None)
+    assert (rows[3].text, rows[4].text, rows[5].text, rows[5].replaced, rows[None].text) == (None, "", "nothing to hide " * 5000, 0, out)
+    repeated = replace_entities(docs.union(docs).withColumn("doc_id", F.lit(7)), b"key").where("replaced > 0").select("text").collect()
+    assert sorted(r.text for r in repeated) == sorted([out, out, out, out, rows[2].text, rows[2].text])
     assert replace_entities(docs.where("false"), b"key").count() == 0
 
 
