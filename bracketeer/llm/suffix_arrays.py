@@ -90,10 +90,10 @@ def _stretches(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 smallest = window_marks(text, least)[1].view(np.int64)
                 starts = np.flatnonzero(np.diff(smallest, prepend=smallest[0] - 1))
                 counts = np.diff(starts, append=len(smallest))
-                alone = np.isin(smallest[starts], common.values.to_numpy())
-                chosen = np.flatnonzero(alone | np.isin(smallest[starts], shared.values.to_numpy()))
-                twice = np.isin(smallest[starts], again.values.to_numpy())
-                for mark, start, n, each, more in zip(*(x[chosen].tolist() for x in (smallest[starts], starts, counts, alone, twice))):
+                marks = smallest[starts]
+                alone, known, twice = (np.isin(marks, x.values.to_numpy()) if len(x) else np.zeros(len(marks), bool) for x in (common, shared, again))
+                chosen = np.flatnonzero(alone | known)
+                for mark, start, n, each, more in zip(*(x[chosen].tolist() for x in (marks, starts, counts, alone, twice))):
                     for at in range(start, start + n) if each else (start,):
                         count = 1 if each else n
                         part = text[at:at + count + least - 1]
@@ -314,8 +314,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     checkpoint_root(docs.sparkSession)
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    long = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= least))
-    marks = long.mapInArrow(_marks(least), f"id {kind}, mark long, places byte")
+    placed = texts.where("id is not null")  # both joins below read this one shuffle of the texts
+    marks = placed.where(F.octet_length("text") >= least).mapInArrow(_marks(least), f"id {kind}, mark long, places byte")
     shared = marks.groupBy("mark").agg(F.sum("places").alias("places")).where("places > 1")
     digest = F.xxhash64("text")
     unclear = texts.groupBy("id").agg(F.min(digest).alias("one"), F.max(digest).alias("other")).where("one <> other").select("id")
@@ -324,10 +324,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         F.collect_list(F.when(~common, F.col("mark"))).alias("shared"), F.collect_list(F.when(common, F.col("mark"))).alias("common"),
         F.collect_list(F.when(F.col("m.places") > 1, F.col("mark"))).alias("again"))
     repeats = (
-        long.join(own.join(unclear, "id", "left_anti"), "id").select("id", "text", "shared", "common", "again")
+        placed.join(own.join(unclear, "id", "left_anti"), "id").select("id", "text", "shared", "common", "again")
         .mapInArrow(_stretches(least), f"key long, id {kind}, start int, n int, again boolean, bytes binary")
         .repartition("key").sortWithinPartitions("key").mapInArrow(_repeats(least), f"id {kind}, start int, n int")
     )
     cut = repeats.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("cut"))
-    return texts.join(cut, "id", "left").select(F.col("id").alias(id_col), "text", "cut").mapInArrow(
+    whole = texts.where("id is null").select("id", "text", F.lit(None).cast(cut.schema["cut"].dataType).alias("cut"))
+    return placed.join(cut, "id", "left").select("id", "text", "cut").union(whole).withColumnRenamed("id", id_col).mapInArrow(
         _cut(least), f"`{id_col}` {kind}, kept binary, removed array<int>")
