@@ -2,7 +2,7 @@
 
 One array over a whole corpus would need one machine, so suffixes meet by what
 they hold.  Each window of a hundred bytes is known by the least hash among
-its strings of 32 bytes.  Equal windows have the same one, so only windows
+its strings of 24 bytes.  Equal windows have the same one, so only windows
 whose mark occurs again elsewhere can repeat.  A stretch of windows with one
 mark travels to that mark's task, which sorts the suffixes of all stretches it
 gets, some megabytes at a time, and compares neighbours.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bracketeer.session import checkpoint_root
 
-GRAM = 32
+GRAM = 24
 FACTOR, MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 MOST_PLACES = 20_000  # of a mark whose stretches travel together; beyond, each window travels by its own hash
 HELD_BYTES, SORTED_BYTES = 1 << 24, 1 << 20  # of stretches that a task compares before they travel, and sorts at once
@@ -35,11 +35,14 @@ def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
 
 
 def window_marks(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all strings of 32 bytes, and for each window of ``least`` bytes the smallest of those in it."""
+    """The hashes of all strings of 24 bytes, and for each window of ``least`` bytes the smallest of those in it."""
     hashes, size = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM:
+    while size < 8:
         hashes = hashes[:-size] * np.uint64(pow(FACTOR, size, 1 << 64)) + hashes[size:]
         size *= 2
+    eights, eight_on = hashes, np.uint64(pow(FACTOR, 8, 1 << 64))
+    for at in range(8, GRAM, 8):
+        hashes = hashes[:-8] * eight_on + eights[at:]
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(MIX)
     hashes ^= hashes >> np.uint64(29)
