@@ -1,16 +1,18 @@
 """Near duplicates by SimHash fingerprints, found through Golay-code keys.
 
-A 64-bit fingerprint is cut into segments of 23, 23 and 18 bits.  Where two
-fingerprints differ in at most three bits, some two of the segments differ in
-at most one bit each.  For each pair of segments one side of the join takes
-the home codeword of the first and all near codewords of the second, the
-other side the reverse; the two then meet in a key of 24 bits.
+A 64-bit fingerprint is cut into segments of 22, 21 and 21 bits.  Where two
+fingerprints differ in at most three bits, either some segment is equal and
+another differs in at most one bit, or each of the three differs in one.  A
+key holds the equal segment and a codeword of the other, or a codeword of each
+segment.  For every segment that may differ, one side of the join takes its
+home codeword and the other side all near ones.  Keys have 33 to 36 bits, so
+fingerprints that do not belong together seldom meet, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -51,25 +53,36 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_texts(docs, id_col, text_col, lambda: lambda text: (simhash(text, shingle),), "fingerprint long")
 
 
+def _keys(prints: np.ndarray, side: int) -> Iterator[np.ndarray]:
+    """The keys of fingerprints, a row for each; negative ones stand for nothing.
+
+    Side 0 spreads the first segment where all three differ, side 1 all others that may differ.
+    """
+    word = prints.view(np.uint64)
+    cut = [(word >> np.uint64(at) & np.uint64((1 << n) - 1)).astype(np.int64)[:, None] for at, n in ((0, 22), (22, 21), (43, 21))]
+    home = [homes(c[:, 0])[:, None] for c in cut]
+    spread = [np.sort(near(c[:, 0]), axis=1) for c in cut]
+    for many in spread:
+        many[:, 1:][many[:, 1:] == many[:, :-1]] = -1
+    for kind, (same, other) in enumerate(permutations(range(3), 2)):
+        yield kind << 36 | cut[same] << 12 | (spread if side else home)[other]
+    first, second, third = (home[0], *spread[1:]) if side else (spread[0], *home[1:])
+    for one in second.T:
+        yield 6 << 36 | first << 24 | one[:, None] << 12 | third
+
+
 def _keyed(side: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows of key, node and fingerprint: side 0 spreads the second segment of each pair, side 1 the first."""
+    """Rows of key, node and fingerprint for one side of the join."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 8192):
                 batch = whole.slice(at, 8192)
                 node, print_ = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-                word = print_.view(np.uint64)
-                cut = [(word >> np.uint64(s) & np.uint64(0x7FFFFF)).astype(np.int64) for s in (0, 23, 46)]
-                for pair, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
-                    fixed, spread = (i, j) if side == 0 else (j, i)
-                    one, many = homes(cut[fixed])[:, None], np.sort(near(cut[spread]), axis=1)
-                    new = np.column_stack([np.ones(len(many), bool), many[:, 1:] != many[:, :-1]])
-                    key = (one << 12 | many) if side == 0 else (many << 12 | one)
-                    row = np.nonzero(new)[0]
+                for keys in _keys(print_, side):
+                    row, column = np.nonzero(keys >= 0)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((pair << 24 | key)[new].astype(np.int32)), pa.array(node[row]), pa.array(print_[row])],
-                        names=["key", "node", "print"])
+                        [pa.array(keys[row, column]), pa.array(node[row]), pa.array(print_[row])], names=["key", "node", "print"])
 
     return run
 
@@ -79,7 +92,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
 
     ``prints`` has a long ``node`` and a long ``print``, each fingerprint once.
     """
-    left, right = (prints.select("node", "print").mapInArrow(_keyed(side), "key int, node long, print long").alias(name)
+    left, right = (prints.select("node", "print").mapInArrow(_keyed(side), "key long, node long, print long").alias(name)
                    for side, name in ((0, "l"), (1, "r")))
     differ = F.bit_count(F.col("l.print").bitwiseXOR(F.col("r.print")))
     return (

@@ -9,7 +9,7 @@ import xxhash
 from bracketeer.llm import golay
 from bracketeer.llm.components import connected_components
 from bracketeer.llm.exact import exact_copies
-from bracketeer.llm.simhash import fingerprint_links, near_copies, simhash
+from bracketeer.llm.simhash import _keys, fingerprint_links, near_copies, simhash
 
 
 def test_exact_copies_match_grouping_by_text(odd_docs, no_docs):
@@ -77,6 +77,18 @@ def test_links_hold_every_pair_within_three_bits(spark):
     assert len(want) >= 180
 
 
+def test_unrelated_fingerprints_seldom_share_a_key():
+    def meetings(n: int) -> int:
+        prints = np.random.default_rng(3).integers(-2**63, 2**63 - 1, n)
+        left, right = (np.concatenate([k[k >= 0] for k in _keys(prints, side)]) for side in (0, 1))
+        keys, times = np.unique(left, return_counts=True)
+        at = np.searchsorted(keys, right).clip(max=len(keys) - 1)
+        of_others = times[at][keys[at] == right].sum() - 7 * n  # every fingerprint meets itself under each kind of key
+        return int(of_others)
+
+    assert 0 <= meetings(20_000) < 200 and 0 <= meetings(80_000) < 1600
+
+
 def test_near_copies_match_brute_force(odd_docs, no_docs):
     got = {r.doc_id: r for r in near_copies(odd_docs).collect()}
     prints = {d: r.fingerprint % 2**64 for d, r in got.items()}
