@@ -68,7 +68,7 @@ def metric_name(side: int, metric: str) -> str:
 
 def add_box_score_metrics(history: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Append the chosen metrics (all 14 by default) for both sides of each row."""
-    wanted = metrics or METRICS
+    wanted = METRICS if metrics is None else metrics
     one = metric_columns("Team1_", "Team2_")
     two = metric_columns("Team2_", "Team1_")
     cols = {}

@@ -16,8 +16,10 @@ from bracketeer.plans.features import (
     TRAINING_COLUMNS,
     FeatureBuilder,
     consensus_rank,
+    head_to_head,
     history_matchups,
     matchup_features_for,
+    pair_season_summary,
     training_set,
 )
 from bracketeer.plans.history import HISTORY_COLUMNS, attach_seeds, history_of
@@ -97,9 +99,15 @@ def _builder(spark: SparkSession, base_dir: str, opts: Options, first: int = FIR
     return FeatureBuilder(Inputs(spark, base_dir), opts, first, last, **kw)
 
 
+def _pair_records(spark: SparkSession, base_dir: str, opts: Options, first: int) -> DataFrame:
+    """Head-to-head records for target seasons from ``first``; no box score is read."""
+    history = history_of(Inputs(spark, base_dir), opts, counts=())
+    return head_to_head(pair_season_summary(history, [], opts.first_year), first, LAST_TARGET, opts.corrected)
+
+
 def head_to_head_record(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """Per target season and ordered pair: past meetings, win rate and last-season result."""
-    h2h = _builder(spark, base_dir, opts).head_to_head()
+    h2h = _pair_records(spark, base_dir, opts, FIRST_TARGET)
     return h2h.select(F.col("target_season").cast("int"), "TeamID1", "TeamID2",
                       F.col("Games").cast("bigint"), "Result_mean", "Result_last")
 
@@ -110,7 +118,7 @@ def head_to_head_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_row_per_pair(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:
     """The first history row (in history order) of each ordered pair before the last target."""
-    h2h = _builder(spark, base_dir, opts, LAST_TARGET, LAST_TARGET).head_to_head()
+    h2h = _pair_records(spark, base_dir, opts, LAST_TARGET)
     return h2h.select("TeamID1", "TeamID2", F.col("F.o.GameID").alias("GameID"),
                       F.col("F.o.Block").alias("Block"), F.col("F.o.Season").alias("Season"))
 

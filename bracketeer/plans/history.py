@@ -13,6 +13,8 @@ maps ``LPF`` on the loser view.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +51,19 @@ def attach_seeds(games: DataFrame, seed_nums: DataFrame, kind: str, opts: Option
     return out
 
 
-def _views(block_win: int, opts: Options) -> F.Column:
+def _views(block_win: int, opts: Options, counts: Sequence[str]) -> F.Column:
     def view(me: str, opp: str, block: int, result: float) -> F.Column:
         fields = [F.lit(block).alias("Block"),
                   F.col(f"{me}TeamID").alias("TeamID1"), F.col(f"{opp}TeamID").alias("TeamID2"),
                   F.col(f"{me}Seed").alias("Team1_Seed"), F.col(f"{opp}Seed").alias("Team2_Seed"),
                   F.col(f"{me}Score").alias("Team1_Score"), F.col(f"{opp}Score").alias("Team2_Score")]
-        for c in BOX_COUNTS:
+        for c in counts:
             v = F.col(me + c)
             if me == "L" and c == "PF" and not opts.corrected:
                 # Classic rule: the loser view carries no Team1_PF (LPF is not mapped).
                 v = F.lit(None).cast("int")
             fields.append(v.alias(f"Team1_{c}"))
-        for c in BOX_COUNTS:
+        for c in counts:
             fields.append(F.col(opp + c).alias(f"Team2_{c}"))
         fields.append(F.lit(result).alias("Result"))
         return F.struct(*fields)
@@ -69,24 +71,27 @@ def _views(block_win: int, opts: Options) -> F.Column:
     return F.array(view("W", "L", block_win, 1.0), view("L", "W", block_win + 1, 0.0))
 
 
-def two_views(seeded: DataFrame, block_win: int, opts: Options) -> DataFrame:
+def two_views(seeded: DataFrame, block_win: int, opts: Options, counts: Sequence[str] = BOX_COUNTS) -> DataFrame:
     keep = ["GameID", "Season", "DayNum", "WTeamID", "LTeamID"]
-    return seeded.select(*keep, F.inline(_views(block_win, opts)))
+    return seeded.select(*keep, F.inline(_views(block_win, opts, counts)))
 
 
 def build_history(tourney_current: DataFrame, regular_current: DataFrame, seed_nums: DataFrame,
-                  opts: Options = Options()) -> DataFrame:
+                  opts: Options = Options(), counts: Sequence[str] = BOX_COUNTS) -> DataFrame:
     """History rows of both kinds: ``HISTORY_COLUMNS`` plus ``WTeamID``/``LTeamID``
-    (the game's winner and loser, for ordering)."""
-    t = two_views(attach_seeds(tourney_current, seed_nums, "tourney", opts), 0, opts)
-    r = two_views(attach_seeds(regular_current, seed_nums, "regular", opts), 2, opts)
-    cols = HISTORY_COLUMNS + ["WTeamID", "LTeamID"]
+    (the game's winner and loser, for ordering).  Of the box score only ``counts``."""
+    t = two_views(attach_seeds(tourney_current, seed_nums, "tourney", opts), 0, opts, counts)
+    r = two_views(attach_seeds(regular_current, seed_nums, "regular", opts), 2, opts, counts)
+    left_out = {f"Team{side}_{c}" for side in (1, 2) for c in BOX_COUNTS if c not in counts}
+    cols = [c for c in HISTORY_COLUMNS if c not in left_out] + ["WTeamID", "LTeamID"]
     return t.select(*cols).unionByName(r.select(*cols))
 
 
-def history_of(inputs: Inputs, opts: Options = Options()) -> DataFrame:
-    return build_history(current_games(inputs.tourney_games), current_games(inputs.regular_games),
-                         seed_numbers(inputs.seeds), opts)
+def history_of(inputs: Inputs, opts: Options = Options(), counts: Sequence[str] = BOX_COUNTS) -> DataFrame:
+    """The history of the current games; box counts other than ``counts`` are not read."""
+    columns = ["GameID", "Season", "DayNum"] + [f"{side}{c}" for side in "WL" for c in ("TeamID", "Score", *counts)]
+    return build_history(current_games(inputs.tourney_games, columns), current_games(inputs.regular_games, columns),
+                         seed_numbers(inputs.seeds), opts, counts)
 
 
 def order_key() -> F.Column:

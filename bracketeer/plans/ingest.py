@@ -14,7 +14,6 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +68,9 @@ def clean_tourney_games(inputs: Inputs) -> DataFrame:
     return clean_games_from(inputs.tourney_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("tourney")), inputs.teams)
 
 
-def clean_regular_games(inputs: Inputs) -> DataFrame:
+def clean_regular_games(inputs: Inputs, columns: Sequence[str] = CLEAN_GAME_COLUMNS) -> DataFrame:
     """The clean regular-season games alone."""
-    return clean_games_from(inputs.regular_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("regular")), inputs.teams)
+    return clean_games_from(inputs.regular_games.select(*GAME_COLUMNS).withColumn("Kind", F.lit("regular")), inputs.teams, columns)
 
 
 def current_games(raw: DataFrame, columns: Sequence[str] = GAME_COLUMNS) -> DataFrame:
@@ -99,16 +98,10 @@ def ingest_game_results(spark: SparkSession, base_dir: str, out: str | None = No
     inputs = Inputs(spark, base_dir)
     out = out or run_path(spark, "games")
     tagged = tag_kind(inputs.regular_games, inputs.tourney_games)
-    # Both outputs read the checked records: evaluate the checks once.
-    checked = game_problems(tagged, inputs.teams).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.where(F.col("Reason").isNotNull()).write.partitionBy("Season").parquet(out + "_quarantine")
-        valid = checked.where(F.col("Reason").isNull()).drop("Reason")
-        current = latest_version(valid, ["GameID"], "LoadedAt")
-        current.withColumn("WLoc", clean_venue(F.col("WLoc"))).select(*CLEAN_GAME_COLUMNS) \
-            .write.partitionBy("Season").parquet(out)
-    finally:
-        checked.unpersist()
+    # Each output scans the feeds for itself: that is cheaper than keeping all raw records.
+    problems = game_problems(tagged, inputs.teams)
+    problems.where(F.col("Reason").isNotNull()).write.partitionBy("Season").parquet(out + "_quarantine")
+    clean_games_from(tagged, inputs.teams).write.partitionBy("Season").parquet(out)
     return read_clean_games(spark, out)
 
 

@@ -8,7 +8,7 @@ from bracketeer.operators.groups import fill_with_group_mean
 from bracketeer.options import Options
 from bracketeer.plans import reports
 from bracketeer.plans.features import FeatureBuilder
-from bracketeer.plans.feature_jobs import consensus_rank_job
+from bracketeer.plans.feature_jobs import consensus_rank_job, first_row_per_pair, head_to_head_corrected, head_to_head_record
 from bracketeer.plans.inputs import Inputs
 
 
@@ -31,14 +31,18 @@ def test_rank_scan_reads_only_needed_columns(spark, small_dir):
         ("SystemName", "OrdinalRank"), ("Season", "RankingDayNum", "SystemName", "TeamID", "OrdinalRank")}
 
 
-def test_game_reports_read_only_needed_columns(spark, small_dir):
+@pytest.mark.parametrize("report, more", [
+    (reports.pair_season_series, {"TeamID"}),
+    *[(job, {"DayNum", "TeamID", "Seed"}) for job in (head_to_head_record, head_to_head_corrected, first_row_per_pair)]])
+def test_game_reports_read_only_needed_columns(spark, small_dir, report, more):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # shows long schemas whole
     try:
-        plan = _plan(reports.pair_season_series(spark, small_dir))
+        plan = _plan(report(spark, small_dir))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     read = {c.split(":")[0] for r in re.findall(r"ReadSchema: struct<([^>]*)>", plan) for c in r.split(",")}
-    assert read == {"GameID", "Season", "WTeamID", "LTeamID", "WScore", "LScore", "LoadedAt", "TeamID"}
+    needed = {"GameID", "Season", "WTeamID", "LTeamID", "LoadedAt"} | more
+    assert needed <= read <= needed | {"WScore", "LScore"}
 
 
 def test_season_filter_reaches_rank_scan(spark, small_dir):
