@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -33,6 +34,13 @@ SYLLABLES = {"latin": "ba del for gan hal ker lin mon nor pel ras sen tor val we
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra Госпожа".split(),
           "male": "Mr Herr Monsieur Señor Sr Господин".split(), "neutral": "Dr Prof".split()}
 
+# Given names that tell a person without a title, beside the surrogates above; names that are also common words are left out.
+COMMON = {
+    "female latin": "Alice Barbara Catherine Elizabeth Emily Emma Jennifer Jessica Karen Katharina Linda Margaret Mary Olivia Patricia Sarah Susan".split(),
+    "male latin": "Andrew Charles Christopher David Edward George Hans James John José Joseph Juan Michael Peter Pierre Richard Robert Stephen William".split(),
+}
+GENDERS = {name: kind for names in (COMMON, GIVEN) for kind, group in names.items() if "neutral" not in kind for name in group}
+
 # Keys that are known by their look, without a name before them: how they start, which surrogates keep, and the rest.
 KEY_FORMATS = {
     "A(?:KIA|SIA)": "[0-9A-Z]{16}(?![0-9A-Za-z])", "gh[pousr]_": "[0-9A-Za-z]{36,}", "github_pat_": r"\w{22,}", r"glpat-": r"[\w-]{20,}",
@@ -44,24 +52,53 @@ KEY_FORMATS = {
 KEY_START = re.compile("|".join(f"{start}(?={rest})" for start, rest in KEY_FORMATS.items()))
 _LABEL = (r"(?i:pass(?:word|wd|phrase|code)|pwd|secret(?:[ _-]?key)?|token|(?:api|access|account|auth|client|encryption|private|signing)[ _-]?key)"
           r"\\?[\"']?[ \t]*[:=]{1,2}>?[ \t]*")
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+_NAME = r"(?:[^\W\d_a-zа-я]['’])?[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+_PARTICLES = "(?:(?:al|da|de|del|della|den|der|di|du|el|la|le|van|von|zu) )*"
 FINDERS = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     rf"(?P<secret>{_LABEL}(?:\\[\"'](?P<escaped>[^\"'\\\n]{{6,}})|(?P<quote>[\"'])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.){{6,}})(?P=quote)"
     r"|[\"']?(?!Bearer |-----BEGIN)(?P<bare>[^\s\"']{6,})))",
     rf"(?P<key>(?<![A-Za-z0-9])(?:{'|'.join(p + body for p, body in KEY_FORMATS.items())}))",
-    r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))",
-    r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
-    r"(?P<phone>(?<![\w.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-]))",
-    rf"(?P<person>\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?)",
+    r"(?P<ip6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]))",
+    r"(?=[\d+(])(?:"
+    r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))|"
+    r"(?P<number>(?<![\w.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))|"
+    r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))|"
+    r"(?P<phone>(?<![\w.(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])"
+    r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{1,12}+\)?){1,5}+(?![\w-])"
+    r"|(?<=(?i:phone|.call|. tel|obile|. fax|umber|.. at)[ :])\d{7,12}(?![\w-])))",
+    r"(?=[A-ZА-Я])(?:"
+    r"(?P<iban>(?<![\w-])[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\w-]))|"
+    rf"(?P<person>\b(?P<title>{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_PARTICLES}(?P<first>{_NAME})(?: {_PARTICLES}(?P<last>{_NAME}))?)|"
+    rf"(?P<named>\b(?P<given>{'|'.join(GENDERS)}) (?:[A-ZА-Я]\. )?{_PARTICLES}(?P<family>{_NAME})))",
 ]))
 SPANS = "array<struct<start:int,end:int,kind:string,entity:string,mention:string>>"
 
 
+def _luhn(digits: str) -> int:
+    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
+
+
+def _iban_rest(iban: str) -> int:
+    """1 where the check digits of an account number without blanks are right."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
+def _ip6(text: str) -> str | None:
+    """The short spelling of an address that is one, and not the machine's own."""
+    try:
+        address = ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    return None if address.is_loopback else str(address)
+
+
 def find_entities(text: str) -> list[dict]:
     """The spans of personal data; ``entity`` is the same for all spellings of one entity.
 
-    A name that follows a title somewhere in the text is found wherever it stands alone, too.
+    People are found by a title or a common given name before their name, and
+    then wherever the name stands alone, too.  Card and account numbers count
+    only with the right check digits.
     """
     found = []
 
@@ -73,8 +110,20 @@ def find_entities(text: str) -> list[dict]:
         kind = m.lastgroup
         if kind == "email":
             add(kind, *m.span(), m[0].lower())
-        elif kind in ("card", "phone"):
-            add(kind, *m.span(), re.sub(r"\D", "", m[0])[-10 if kind == "phone" else 0:])
+        elif kind == "phone":
+            digits = re.sub(r"\D", "", re.sub(r"^\+\d+[ .-]", "", m[0]))
+            if len(digits) > 5:
+                add(kind, *m.span(), digits[-10:])
+        elif kind in ("card", "iban", "number"):
+            plain = re.sub("[ -]", "", m[0])
+            if kind == "number" or (_luhn(plain) == 0 if kind == "card" else _iban_rest(plain) == 1):
+                add(kind, *m.span(), plain)
+        elif kind == "ip6":
+            if address := _ip6(m[0]):
+                add(kind, *m.span(), address)
+        elif kind == "named":
+            add(GENDERS[m["given"]], *m.span("given"), m["given"].lower())
+            add(f"family {GENDERS[m['given']].split()[1]}", *m.span("family"), m["family"].lower())
         elif kind == "ip":
             add(kind, *m.span())
         elif kind in ("secret", "key"):
@@ -102,10 +151,6 @@ def find_entities(text: str) -> list[dict]:
     return sorted(found, key=lambda x: x["start"])
 
 
-def _luhn(digits: str) -> int:
-    return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
-
-
 def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     """The candidate for an entity: keyed, and of the same kind and format."""
     stream = int.from_bytes(b"".join(hmac.digest(key, f"{kind}|{entity}|{attempt}|{i}".encode(), hashlib.sha512)
@@ -126,8 +171,13 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         return alike(entity, 6 if re.fullmatch("[0-9a-f]+|[0-9A-F]+", entity) else 26)
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
-    if kind == "phone":
+    if kind in ("phone", "number"):
         return alike(entity)
+    if kind == "ip6":
+        return alike(entity, 6)
+    if kind == "iban":
+        made = alike(entity[4:])
+        return f"{entity[:2]}{98 - _iban_rest(entity[:2] + '00' + made):02}{made}"
     if kind == "card":
         made = alike(entity)
         return next(made[:-1] + str(d) for d in range(10) if _luhn(made[:-1] + str(d)) == _luhn(entity))
@@ -139,11 +189,11 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
 
 def poured(mention: str, made: str, kind: str) -> str:
     """The surrogate in the format of one mention: its punctuation, country code or capitals."""
-    if kind not in ("card", "phone"):
+    if kind not in ("card", "phone", "iban", "number"):
         return made.upper() if mention.isupper() and kind != "secret" else made
     digits, out = list(made), []
     for c in reversed(mention):
-        out.append(digits.pop() if c.isdigit() and digits else c)
+        out.append(digits.pop() if c.isalnum() and digits else c)
     return "".join(reversed(out))
 
 

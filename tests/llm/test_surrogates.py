@@ -32,6 +32,23 @@ def test_secrets_are_found_however_they_are_written():
     assert not find_entities("The token was lost; a secret is no password. Task-sk-learn, AKIA and ghp_ alone.")
 
 
+def test_numbers_and_names_in_more_forms():
+    """All people and numbers are made up or the standards' own examples."""
+    forms = {
+        "DE89 3704 0044 0532 0130 00": ["iban"], "GB82WEST12345698765432": ["iban"], "123-45-6789": ["number"], "2001:db8::ff00:42:8329": ["ip6"],
+        "+49 30 1234567": ["phone"], "+12695553296": ["phone"], "(030) 1234-5678": ["phone"], "Mr. de la Cruz": ["family latin"],
+        "Mrs. O'Brien": ["family latin"], "Mary van der Berg": ["female latin", "family latin"], "John F. Smith": ["male latin", "family latin"],
+        "Анна Попова": ["female cyrillic", "family cyrillic"], "phone 5551234567": ["phone"], "5500-0000-0000-0004": ["card"]}
+    for form, kinds in forms.items():
+        assert [x["kind"] for x in find_entities(f"see {form}, then")] == kinds, form
+    for clean in ("4111 1111 1111 1112", "DE88 3704 0044 0532 0130 00", "at 12:30:45", "std::cout", "::1", "order 5551234567", "2+2 is 4", "+3 points",
+                  "000-12-3456", "Mary went home", "1234567890123"):
+        assert not find_entities(f"see {clean}, then"), clean
+    made = surrogate(b"key", "iban", "DE89370400440532013000", 0)
+    assert made[:2] == "DE" and int(made[4:] + "1314" + made[2:4]) % 97 == 1
+    assert re.fullmatch("DE[0-9]{2} [0-9]{4} [0-9]{4} [0-9]{4} [0-9]{4} [0-9]{2}", poured("DE89 3704 0044 0532 0130 00", made, "iban"))
+
+
 def test_a_name_keeps_its_surrogate_without_its_title(spark):
     text = "Meier called. Mr. Meier met Mrs. Eva Braun-Lang. MEIER's dog likes Eva; Braun-Lang and Meiers do not. Mail meier@mail.example.org."
     out = replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
