@@ -21,7 +21,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,32 +31,70 @@ LEAST_WORDS = 50
 RUN = LEAST_WORDS // 2
 MOST_SENT = 1_000_000  # ids that go to every task
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among 64-bit numbers
+MIX = 0xD6E8FEB86659FD93
+LONG = 1 << 18
+KEPT_POWERS: list[tuple[np.ndarray, np.ndarray]] = []
+IN_WORD = np.array([not chr(b).isspace() or b >= 128 for b in range(256)])
+WIDE_SPACE = re.compile("|".join(chr(c) for c in range(128, 0x3001) if chr(c).isspace()).encode())
 
 
-def hashed_words(text: str) -> np.ndarray:
-    """The hash of each word."""
-    words = text.split()
-    known = {w: xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in set(words)}
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the factor and of its inverse, ``n`` or more of each; those for common lengths are kept."""
+    if n > LONG or not KEPT_POWERS:
+        found = tuple(np.cumprod(np.append(np.uint64(1), np.full(max(n, LONG), f, np.uint64)), dtype=np.uint64)
+                      for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+        if n > LONG:
+            return found
+        KEPT_POWERS.append(found)
+    return KEPT_POWERS[0]
 
 
-def run_hashes(items: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each item, the hash and the end of the shortest run from it that has ``least`` words; none for the last ones."""
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    ends = np.searchsorted(total, total[:-1] + least)
-    ends = ends[ends <= len(items)]
-    power, inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(items), f, np.uint64)), dtype=np.uint64)
-                      for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items * power[:-1], dtype=np.uint64)])
-    return (sums[ends] - sums[:len(ends)]) * inverse[:len(ends)], ends
+def _span_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the items between each start and end, wherever they stand."""
+    power, inverse = _powers(len(items))
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * power[:len(items)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def hashed_words(text: str) -> np.ndarray:
+    """The hash of each word."""
+    data = text.encode("utf-8", "surrogatepass")
+    if not text.isascii():
+        data = WIDE_SPACE.sub(b" ", data)
+    raw = np.frombuffer(data, np.uint8)
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = IN_WORD[raw]
+    edges = np.flatnonzero(np.diff(inside))
+    found = _span_hashes(raw + np.uint64(1), edges[::2], edges[1::2])
+    found ^= found >> np.uint64(32)  # so that sums of words are not sums of their letters
+    found *= np.uint64(MIX)
+    return found ^ found >> np.uint64(29)
+
+
+def run_hashes(items: np.ndarray, words: np.ndarray | None, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, the hash and the end of the shortest run from it that has ``least`` words; none for the last ones.
+
+    ``words`` has the number of words of each item; without it, each is one word.
+    """
+    if words is None:
+        ends = np.arange(least, len(items) + 1)
+    else:
+        total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+        ends = np.searchsorted(total, total[:-1] + least)
+        ends = ends[ends <= len(items)]
+    return _span_hashes(items, np.arange(len(ends)), ends), ends
 
 
 def _marks(items: np.ndarray) -> np.ndarray:
     """For each passage, the least hash of the runs in it."""
     if len(items) < LEAST_WORDS:
         return np.zeros(0, np.int64)
-    runs = run_hashes(items, np.ones(len(items), np.int64), RUN)[0].view(np.int64)
-    return np.lib.stride_tricks.sliding_window_view(runs, LEAST_WORDS - RUN + 1).min(axis=1)
+    least, width, whole = run_hashes(items, None, RUN)[0].view(np.int64), 1, LEAST_WORDS - RUN + 1
+    while width < whole:  # the least of a stretch is that of two shorter ones which cover it
+        step = min(width, whole - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -115,15 +152,17 @@ def patience_matches(a: Sequence, b: Sequence) -> list[tuple[int, int]]:
     return sorted(out)
 
 
-def common_lines(early: Sequence[int], late: Sequence[int], words: Sequence[int]) -> list[int]:
+def common_lines(early: Sequence[int], late: Sequence[int], words: Sequence[int] | None = None) -> list[int]:
     """The items of ``late``, lines or single words, in passages of at least fifty words that ``early`` has in any place.
 
-    ``words`` has the number of words of each item of ``late``.
+    ``words`` has the number of words of each item of ``late``; without it, each is one word.
     """
-    late, early = np.asarray(late, np.uint64), np.asarray(early, np.uint64)
-    size = dict(zip(late.tolist(), words))
-    old, _ = run_hashes(early, np.array([size.get(x, LEAST_WORDS) for x in early.tolist()], np.int64), LEAST_WORDS)
-    new, ends = run_hashes(late, np.asarray(words, np.int64), LEAST_WORDS)
+    late, early, sizes = np.asarray(late, np.uint64), np.asarray(early, np.uint64), None
+    if words is not None:
+        size, words = dict(zip(late.tolist(), words)), np.asarray(words, np.int64)
+        sizes = np.array([size.get(x, LEAST_WORDS) for x in early.tolist()], np.int64)
+    old, _ = run_hashes(early, sizes, LEAST_WORDS)
+    new, ends = run_hashes(late, words, LEAST_WORDS)
     old, open_ = old[np.isin(old, new)].tolist(), np.flatnonzero(np.isin(new, old))
     edges = np.zeros(len(late) + 1, np.int64)
     while len(open_):
@@ -142,7 +181,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(batch.num_rows):
             items = hashed_words(batch.column(1)[at].as_py())
             shared = np.isin(_marks(items), batch.column(2)[at].values.to_numpy())
-            out.append(np.unique(run_hashes(items, np.ones(len(items), np.int64), LEAST_WORDS)[0][shared]).view(np.int64))
+            out.append(np.unique(run_hashes(items, None, LEAST_WORDS)[0][shared]).view(np.int64))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], names=["id", "passages"])
 
 
@@ -153,26 +192,30 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for early, late in zip(batch.column(1), batch.column(2)):
             items = hashed_words(late.as_py())
             inside = np.zeros(len(items) + 2, np.int8)
-            inside[np.array(common_lines(hashed_words(early.as_py()), items, np.ones(len(items), np.int64)), np.int64) + 1] = 1
+            inside[np.array(common_lines(hashed_words(early.as_py()), items), np.int64) + 1] = 1
             cut.append(np.flatnonzero(np.diff(inside)))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cut, pa.list_(pa.int32()))], names=["id", "cut"])
 
 
 def without_words(text: str, cut: Sequence[int]) -> tuple[str, int]:
     """The text without the words between each two positions in ``cut``, and how many lines lost words or went."""
-    gone = np.zeros(len(text.split()), bool)
-    for start, end in zip(cut[::2], cut[1::2]):
-        gone[start:end] = True
+    edges = np.zeros(len(text.split()) + 2, np.int64)
+    np.add.at(edges, np.asarray(cut[::2], np.int64) + 1, 1)
+    np.add.at(edges, np.asarray(cut[1::2], np.int64) + 1, -1)
+    before = np.cumsum(np.cumsum(edges) > 0).tolist()  # how many of the first words go
     kept, at, removed = [], 0, 0
     for line in text.split("\n"):
-        words = re.findall(r"\s*\S+", line)
-        own = gone[at:at + len(words)]
-        inside = own.all() if words else 0 < at < len(gone) and gone[at - 1] and gone[at]
-        removed += bool(inside or own.any())
-        if not inside:
-            rest = "".join(w for w, g in zip(words, own) if not g)
-            kept.append(line if not own.any() else rest.lstrip() if own[0] else rest)
-        at += len(words)
+        end = at + len(line.split())
+        n = before[end] - before[at]
+        if n and n < end - at:
+            words = [w for i, w in enumerate(re.findall(r"\s*\S+", line), at) if before[i] == before[i + 1]]
+            line = "".join(words) if before[at] == before[at + 1] else "".join(words).lstrip()
+        if not (n and n == end - at) and not (at == end and 0 < at < len(before) - 2 and before[at + 1] - before[at - 1] == 2):
+            kept.append(line)
+            removed += n > 0
+        else:
+            removed += 1
+        at = end
     return "\n".join(kept), removed
 
 
