@@ -8,8 +8,8 @@ in several documents are whole passages hashed and compared.
 
 Every later document with a passage is aligned with the first one that has it,
 so a passage in a thousand documents makes a thousand pairs, not half a
-million.  The alignment is a patience diff of whole passages, so that shorter
-runs in common, such as headings, cannot displace one.
+million.  The alignment is a patience diff of the blocks in common, so that
+shorter runs, such as headings, cannot displace one.
 """
 
 from __future__ import annotations
@@ -163,26 +163,42 @@ def common_lines(early: Sequence[int], late: Sequence[int], words: Sequence[int]
         sizes = np.array([size.get(x, LEAST_WORDS) for x in early.tolist()], np.int64)
     old, _ = run_hashes(early, sizes, LEAST_WORDS)
     new, ends = run_hashes(late, words, LEAST_WORDS)
-    old, open_ = old[np.isin(old, new)].tolist(), np.flatnonzero(np.isin(new, old))
-    edges = np.zeros(len(late) + 1, np.int64)
-    while len(open_):
+    shared = np.isin(new, old)
+    starts = shared.copy()
+    starts[1:] &= ~np.isin(new[1:] * np.uint64(MIX) + new[:-1], old[1:] * np.uint64(MIX) + old[:-1])  # else the block before goes on
+    open_ = np.flatnonzero(starts)
+    old, aligned = old[np.isin(old, new[open_])].tolist(), np.zeros(len(new), bool)
+    while len(open_):  # blocks that stand in another order are aligned in turn
         found = np.unique(new[open_[[j for _, j in patience_matches(old, new[open_].tolist())]]])
-        same = np.isin(new[open_], found)  # further copies of a passage go with it
-        np.add.at(edges, open_[same], 1)
-        np.add.at(edges, ends[open_[same]], -1)
+        same = np.isin(new[open_], found)  # further copies of a block go with it
+        aligned[open_[same]] = True
         open_ = open_[~same]
+    gone = np.flatnonzero(shared)
+    gone = gone[aligned[starts][np.cumsum(starts)[gone] - 1]]
+    edges = np.zeros(len(late) + 1, np.int64)
+    np.add.at(edges, gone, 1)
+    np.add.at(edges, ends[gone], -1)
     return np.flatnonzero(np.cumsum(edges[:-1])).tolist()
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of the passages that one of the given marks stands for."""
+    """The stretches of passages that one of the given marks stands for: a hash of each stretch and those of its passages."""
     for batch in batches:
-        out = []
+        stretches, passages, counts, sizes = [], [], [0], [np.zeros(1, np.int64)]
         for at in range(batch.num_rows):
             items = hashed_words(batch.column(1)[at].as_py())
-            shared = np.isin(_marks(items), batch.column(2)[at].values.to_numpy())
-            out.append(np.unique(run_hashes(items, None, LEAST_WORDS)[0][shared]).view(np.int64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))], names=["id", "passages"])
+            marks = _marks(items)
+            shared = np.flatnonzero(np.isin(marks, batch.column(2)[at].values.to_numpy()))
+            new = np.append(True, (np.diff(shared) > 1) | (np.diff(marks[shared]) != 0))[:len(shared)]
+            starts = np.flatnonzero(new)
+            size = np.diff(np.append(starts, len(shared)))
+            stretches.append(_span_hashes(items, shared[starts], shared[starts] + size + LEAST_WORDS - 1).view(np.int64))
+            passages.append(run_hashes(items, None, LEAST_WORDS)[0][shared].view(np.int64))
+            counts.append(len(starts))
+            sizes.append(size)
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(passages)))
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(stretches)), lists], names=["stretch", "passages"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), found)], names=["id", "found"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,10 +263,13 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     marks = map_texts(texts, "id", "text", lambda: lambda text: (np.unique(_marks(hashed_words(text))),), "marks array<long>").checkpoint().select(
         "id", F.explode("marks").alias("mark"))
     shared = marks.join(marks.groupBy("mark").count().where("count > 1"), "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")).checkpoint()
-    passages = _among(texts, shared.select("id")).join(shared, "id").select("id", "text", "marks").mapInArrow(
-        _passages, f"id {kind}, passages array<long>").checkpoint().select("id", F.explode("passages").alias("passage"))
-    firsts = passages.groupBy("passage").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = passages.join(firsts, "passage").where("id > first").select("id", "first").distinct().checkpoint()
+    found = _among(texts, shared.select("id")).join(shared, "id").select("id", "text", "marks").mapInArrow(
+        _passages, f"id {kind}, found array<struct<stretch: bigint, passages: array<bigint>>>").checkpoint().select("id", F.inline("found"))
+    passages = found.groupBy("stretch").agg(F.min("id").alias("own"), F.count(F.lit(1)).alias("n"), F.first("passages").alias("passages")).select(
+        "stretch", "own", "n", F.explode("passages").alias("passage"))  # once for all copies of a stretch
+    firsts = passages.groupBy("passage").agg(F.min("own").alias("first"), F.sum("n").alias("all")).where("all > 1")
+    known = passages.join(firsts, "passage").where("own > first or n > 1").select("stretch", "first").distinct()
+    pairs = found.select("id", "stretch").join(known, "stretch").where("id > first").select("id", "first").distinct().checkpoint()
     early, late = (_among(texts, pairs.select(F.col(name).alias("id")).distinct()) for name in ("first", "id"))
     cut = (
         pairs.join(early.select(F.col("id").alias("first"), F.col("text").alias("early")), "first")
