@@ -511,6 +511,23 @@ SELECT f.Kind, CAST(o.n - f.n AS INT) AS Gap, count(*) AS Games, count(*) FILTER
 FROM loads f JOIN loads o ON o.GameID = f.GameID AND o.Win <> f.Win WHERE f.n < o.n GROUP BY ALL
 """
 
+# Both teams' games against each opponent stand side by side.
+COMMON_OPPONENTS_SQL = f"""
+WITH {CLEAN_GAMES.strip()},
+results AS (SELECT Season, WTeamID AS Team, LTeamID AS Opp, 1 AS Won, WScore - LScore AS Ahead FROM clean_games
+            UNION ALL SELECT Season, LTeamID, WTeamID, 0, LScore - WScore FROM clean_games),
+wanted AS (SELECT DISTINCT trim(ID) AS ID, CAST(split_part(trim(ID), '_', 1) AS INT) AS Season, CAST(split_part(trim(ID), '_', 2) AS BIGINT) AS TeamID1,
+                  CAST(split_part(trim(ID), '_', 3) AS BIGINT) AS TeamID2 FROM submission WHERE regexp_matches(trim(ID), '^[0-9]+_[0-9]+_[0-9]+$')),
+met AS (SELECT w.ID, r.Opp, count(*) FILTER (Team = TeamID1) AS g1, count(*) FILTER (Team = TeamID2) AS g2,
+               sum(Won) FILTER (Team = TeamID1) AS w1, sum(Won) FILTER (Team = TeamID2) AS w2,
+               avg(Ahead) FILTER (Team = TeamID1) - avg(Ahead) FILTER (Team = TeamID2) AS gap
+        FROM wanted w JOIN results r ON r.Season = w.Season AND r.Team IN (TeamID1, TeamID2) AND r.Opp NOT IN (TeamID1, TeamID2)
+        GROUP BY ALL HAVING g1 > 0 AND g2 > 0)
+SELECT w.ID, w.Season, w.TeamID1, w.TeamID2, count(Opp) AS Opponents, coalesce(sum(g1), 0)::BIGINT AS Games1, coalesce(sum(w1), 0)::BIGINT AS Wins1,
+       coalesce(sum(g2), 0)::BIGINT AS Games2, coalesce(sum(w2), 0)::BIGINT AS Wins2, avg(gap) AS Edge
+FROM wanted w LEFT JOIN met m USING (ID) GROUP BY ALL
+"""
+
 VENUE_RESULTS_SQL = f"""
 WITH {TEAM_LINES.strip()},
 named AS (SELECT * REPLACE (CASE Venue WHEN 'H' THEN 'home' WHEN 'A' THEN 'away' WHEN 'N' THEN 'neutral' ELSE 'unknown' END AS Venue) FROM team_lines)
@@ -561,4 +578,5 @@ ORACLES = {
     "team_streaks": TEAM_STREAKS_SQL,
     "rest_effect": REST_EFFECT_SQL,
     "venue_results": VENUE_RESULTS_SQL,
+    "common_opponents": COMMON_OPPONENTS_SQL,
 }

@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import diff
 
-from bracketeer.plans import calendars, feature_jobs as fj, ingest, quality, reports
+from bracketeer.plans import calendars, feature_jobs as fj, ingest, opponents, quality, reports
 from bracketeer.plans.check_sql import ORACLES
 
 JOBS = {
@@ -51,6 +51,7 @@ JOBS = {
     "team_streaks": calendars.team_streaks,
     "rest_effect": calendars.rest_effect,
     "venue_results": reports.venue_results,
+    "common_opponents": opponents.common_opponents,
 }
 
 
