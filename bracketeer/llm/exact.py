@@ -9,6 +9,8 @@ costs one more hash and never changes a result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,17 @@ def _among(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
 
 
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 prefix_chars: int = 64) -> DataFrame:
+                 prefix_chars: int = 64, also: Sequence[str] = ()) -> DataFrame:
     """Group rows with byte-identical texts and name the row of each group that stays.
 
     Returns, for every row, the id, ``keep_id`` (largest id of the group),
-    ``group_size`` and ``kept``.  A null text counts as empty.  Of rows that
+    ``group_size``, ``kept`` and the columns of ``docs`` named in ``also``.  A null text counts as empty.  Of rows that
     repeat the largest id as well, one is kept.  A group whose ids are all
     null keeps one row, with a null ``keep_id``.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       F.struct(F.lit(None).alias("_"), *also).alias("also"))
     sized = rows.withColumn("size", F.octet_length("text"))
     by_size = _among(sized, "size", _repeated(sized.select(F.col("size").alias("key"))))
     prefixed = by_size.withColumn(
@@ -44,7 +47,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     repeated = _repeated(prefixed.where("prefix is not null").select(F.col("prefix").alias("key")))
     hashed = _among(prefixed, "prefix", repeated).select(
         "id", F.when(F.col("prefix").isNotNull(), F.unhex(F.sha2("text", 256))).alias("digest"),
-        F.monotonically_increasing_id().alias("row")).checkpoint()
+        F.monotonically_increasing_id().alias("row"), "also").checkpoint()
 
     groups = (
         hashed.where("digest is not null").groupBy("digest")
@@ -52,9 +55,10 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .where("group_size > 1").checkpoint()
     )
     alone = hashed.where("digest is null").select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "also")
     grouped = hashed.where("digest is not null").join(groups, "digest", "left").select(
         "id", F.when(F.col("stays").isNull(), F.col("id")).otherwise(F.col("stays.id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("stays.row") == F.col("row"), F.lit(True)).alias("kept"))
-    return alone.unionByName(grouped).withColumnRenamed("id", id_col)
+        F.coalesce(F.col("stays.row") == F.col("row"), F.lit(True)).alias("kept"), "also")
+    return alone.unionByName(grouped).select(
+        F.col("id").alias(id_col), "keep_id", "group_size", "kept", *[F.col("also")[c].alias(c) for c in also])

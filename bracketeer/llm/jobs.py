@@ -50,9 +50,8 @@ def text_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, the copy of its text that stays, the size of its group and the text's digest."""
-    docs = _table(spark, base_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact.exact_copies(docs).join(digests, "doc_id")
+    docs = _table(spark, base_dir, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    return exact.exact_copies(docs, also=["text_sha256"])
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

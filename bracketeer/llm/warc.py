@@ -25,6 +25,7 @@ DICTIONARY_FRAME = 0x184D2A5D
 SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")  # an empty skippable frame
 LEAST_SHARED = 1000
+ARCHIVE_BYTES = 1 << 27  # an archive is read back as one value
 SAMPLE_RECORDS, SAMPLE_BYTES, DICTIONARY_BYTES = 200, 4096, 16384
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary, problem string"
 
@@ -33,7 +34,8 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     """Add ``payload`` (null as empty), ``digest`` (SHA-1) and ``first_id``.
 
     Of rows with equal payloads of at least 1000 bytes, ``first_id`` is the
-    largest id, and null in that row itself.  Elsewhere it is null.
+    largest id, and null in that row itself.  Elsewhere it is null.  A row
+    without an id may refer to another; none refers to it.
     """
     checkpoint_root(pages.sparkSession)
     pages = pages.withColumn("payload", F.coalesce(F.col(payload_col), F.lit("")).cast("binary")).withColumn("digest", F.sha1("payload"))
@@ -42,16 +44,16 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
         .agg(F.max(id_col).alias("first_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n").checkpoint()
     )
     return (
-        pages.join(shared, (F.col("digest") == F.col("_digest")) & (F.col(id_col) != F.col("first_id")), "left").drop("_digest")
+        pages.join(shared, (F.col("digest") == F.col("_digest")) & ~F.col(id_col).eqNullSafe(F.col("first_id")), "left").drop("_digest")
     )
 
 
-def _record(name: str, uri: str | None, payload: bytes, digest: str, first: str | None, now: str) -> bytes:
+def _record(name: str | None, uri: str | None, payload: bytes, digest: str, first: str | None, now: str) -> bytes:
     """One WARC record.  A revisit keeps the HTTP headers and leaves out the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if first else http + payload
     fields = {
-        "WARC-Type": "revisit" if first else "response", "WARC-Record-ID": f"<urn:page:{name}>", "WARC-Date": now,
+        "WARC-Type": "revisit" if first else "response", "WARC-Record-ID": f"<urn:page:{name or ''}>", "WARC-Date": now,
         "WARC-Target-URI": " ".join((uri or "").split()), "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     if first:
@@ -70,10 +72,13 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(samples)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str, uri_col: str, payload_col: str) -> None:
-    """Write a record per page, an archive per partition, into the new folder ``path``.
+def write_archives(pages: DataFrame, path: str, id_col: str, uri_col: str, payload_col: str, most_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write a record per page into archives below the new folder ``path``.
 
-    Pages that repeat another's payload become revisit records that refer to it.
+    Each partition starts a new archive once one has ``most_bytes``.  Pages
+    that repeat another's payload become revisit records that refer to it.  A
+    page without an id gets a record whose id is empty, read back as null, and
+    repeated rows get a record each.
     """
     rows = with_revisits(pages, id_col, payload_col).select(
         F.col(id_col).cast("string"), F.col(uri_col).cast("string"), "payload", "digest", F.col("first_id").cast("string"))
@@ -81,18 +86,21 @@ def write_archives(pages: DataFrame, path: str, id_col: str, uri_col: str, paylo
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(*(v.as_py() for v in row), now) for b in batches for row in zip(*b.columns))
-        first = list(islice(records, SAMPLE_RECORDS))
-        if not first:
-            return
-        trained = _dictionary(first)
-        content = trained.as_bytes()
-        pack = zstandard.ZstdCompressor(level=3, dict_data=trained, write_checksum=True).compress
-        yield pa.RecordBatch.from_arrays([pa.array([struct.pack("<II", DICTIONARY_FRAME, len(content)) + content])], ["frame"])
-        for record in chain(first, records):
-            yield pa.RecordBatch.from_arrays([pa.array([pack(record)])], ["frame"])
-
-    (rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
-     .write.option("lineSep", SEPARATOR).text(path))
+        archive = 0
+        while first := list(islice(records, SAMPLE_RECORDS)):
+            trained = _dictionary(first)
+            content, records = trained.as_bytes(), chain(first, records)
+            pack = zstandard.ZstdCompressor(level=3, dict_data=trained, write_checksum=True).compress
+            frame, at, size = struct.pack("<II", DICTIONARY_FRAME, len(content)) + content, 0, 0
+            while frame:
+                yield pa.RecordBatch.from_arrays([pa.array([frame]), pa.array([archive], pa.int32()), pa.array([at])], ["frame", "archive", "at"])
+                at, size = at + 1, size + len(frame)
+                record = next(records, None) if size < most_bytes or at == 1 else None
+                frame = pack(record) if record else None
+            archive += 1
+
+    (rows.mapInArrow(frames, "frame binary, archive int, at long").sortWithinPartitions("archive", "at")
+     .select(F.col("frame").cast("string"), "archive").write.partitionBy("archive").option("lineSep", SEPARATOR).text(path))
 
 
 def _frames(archive: memoryview) -> Iterator[tuple[int, memoryview]]:

@@ -29,6 +29,14 @@ def test_a_row_repeated_with_its_id_is_kept_once(spark):
     assert sorted((r.keep_id or 0, r.group_size, r.kept) for r in got) == [(0, 1, True), (7, 3, False), (7, 3, False), (7, 3, True)]
 
 
+def test_other_columns_stay_with_their_row(spark):
+    """One id with two texts, and rows without an id."""
+    rows = [(1, "a", "x"), (1, "b", "y"), (2, "a", "z"), (None, "b", "v"), (None, "c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size string")
+    got = {(r.doc_id, r.size): (r.keep_id, r.group_size, r.kept) for r in exact_copies(docs, also=["size"]).collect()}
+    assert got == {(1, "x"): (2, 2, False), (2, "z"): (2, 2, True), (1, "y"): (1, 2, True), (None, "v"): (1, 2, False), (None, None): (None, 1, True)}
+
+
 def test_golay_keys_meet_for_every_word_one_bit_away():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 23, 3000)

@@ -29,6 +29,24 @@ def test_every_page_comes_back_once(spark, odd_texts, tmp_path):
         assert r.payload is None if first else bytes(r.payload) == payload
 
 
+def test_full_archives_are_followed_by_new_ones(spark, tmp_path):
+    texts = [f"{i} " * 900 + str(i * 7919) for i in range(3000)]
+    write_archives(pages_of(spark, texts).repartition(2), str(tmp_path / "a"), "page_id", "url", "html", most_bytes=40_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "a").rglob("part-*")]
+    assert len(sizes) > 6 and max(sizes) < 80_000
+    got = read_archives(spark, str(tmp_path / "a")).collect()
+    assert sorted((int(r.record_id), bytes(r.payload).decode(), r.problem) for r in got) == [(i, t, None) for i, t in enumerate(texts)]
+
+
+def test_pages_without_an_id_and_repeated_rows(spark, tmp_path):
+    long = "x" * 1000
+    pages = spark.createDataFrame([(None, "u", long), (3, "u", long), (3, "u", long), (1, "u", long), (None, "u", "short")], "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "a"), "page_id", "url", "html")
+    got = [(r.record_id, r.record_type, r.refers_to) for r in read_archives(spark, str(tmp_path / "a")).collect()]
+    assert sorted(got, key=str) == sorted([(None, "revisit", "3"), ("3", "response", None), ("3", "response", None), ("1", "revisit", "3"),
+                                           (None, "response", None)], key=str)
+
+
 def test_no_pages_make_no_records(spark, tmp_path):
     write_archives(pages_of(spark, ["x"]).where("false"), str(tmp_path / "a"), "page_id", "url", "html")
     assert read_archives(spark, str(tmp_path / "a")).count() == 0
