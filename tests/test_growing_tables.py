@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from bracketeer.options import CORRECTED, Options
 from bracketeer.plans import feature_jobs, ingest, reports
+from bracketeer.plans.features import FeatureBuilder, submission_matchups
+from bracketeer.plans.inputs import Inputs
 from builders import hand_case, write_tables
 
 
@@ -17,6 +20,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("opts", [Options(), CORRECTED], ids=lambda o: o.preset)
+def test_pair_records_are_not_broadcast(spark, hand_dir, opts):
+    builder = FeatureBuilder(Inputs(spark, hand_dir), opts, 2018, 2018)
+    found = plan(builder.raw_features(submission_matchups(builder.inputs, 2018)))
+    assert re.search(r"SortMergeJoin \[[^]]*TeamID1#\w+, TeamID2#\w+\]", found)
+
+
 @pytest.mark.parametrize("ranks", [ingest.distinct_ranks, ingest.full_rank_ordinals])
 def test_rank_partitions_follow_from_the_rows(spark, monkeypatch, ranks):
     rows = [(2018, day, "AAA", 1000 + team, 351 - team) for day in range(10) for team in range(20)]
