@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -77,3 +78,16 @@ def test_small_blocks_give_the_same_counts(spark, small_dir, monkeypatch):
 
 def test_no_documents(no_docs):
     assert align_tokens(no_docs, read_vocabularies()).collect() == []
+
+
+def test_known_stretches_take_little_memory():
+    known = tokenizer_spans.Stretches(tokenizer_spans.Aligner(*read_vocabularies()))
+    stretches = " ".join(f"qx{i * 7919:x}zj{i * 104729:x}" for i in range(20_000))  # invented words of many tokens
+    known.of("some words")
+    tracemalloc.start()
+    try:
+        known.of(stretches)
+        used, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert used / len(known) < 600
