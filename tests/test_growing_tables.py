@@ -8,6 +8,7 @@ from bracketeer.options import CORRECTED, Options
 from bracketeer.plans import feature_jobs, ingest, reports
 from bracketeer.plans.features import FeatureBuilder, submission_matchups
 from bracketeer.plans.inputs import Inputs
+from bracketeer.plans.upsets import rank_calls
 from builders import hand_case, write_tables
 
 
@@ -40,3 +41,9 @@ def test_rank_partitions_follow_from_the_rows(spark, monkeypatch, ranks):
 @pytest.mark.parametrize("job", [reports.team_rank_trajectory, feature_jobs.consensus_rank_job])
 def test_ranks_are_shuffled_once(spark, hand_dir, job):
     assert len(re.findall(r"Exchange hashpartitioning\(Season", plan(job(spark, hand_dir)))) == 1
+
+
+def test_sides_of_games_are_not_broadcast(spark, hand_dir):
+    inputs = Inputs(spark, hand_dir)
+    found = plan(rank_calls(ingest.clean_games(inputs), inputs.ordinals))
+    assert re.search(r"SortMergeJoin \[Season#\w+, TeamID#\w+, _period#\w+\]", found)
