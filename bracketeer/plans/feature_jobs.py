@@ -101,8 +101,10 @@ def _builder(spark: SparkSession, base_dir: str, opts: Options, first: int = FIR
 
 def _pair_records(spark: SparkSession, base_dir: str, opts: Options, first: int) -> DataFrame:
     """Head-to-head records for target seasons from ``first``; no box score is read."""
-    history = history_of(Inputs(spark, base_dir), opts, counts=())
-    return head_to_head(pair_season_summary(history, [], opts.first_year), first, LAST_TARGET, opts.corrected)
+    inputs = Inputs(spark, base_dir)
+    rows = 2 * (inputs.regular_games.count() + inputs.tourney_games.count())  # two views of every game
+    summary = pair_season_summary(history_of(inputs, opts, counts=()), [], opts.first_year, rows)
+    return head_to_head(summary, first, LAST_TARGET, opts.corrected)
 
 
 def head_to_head_record(spark: SparkSession, base_dir: str, opts: Options = Options()) -> DataFrame:

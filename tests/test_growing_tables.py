@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from bracketeer.operators import groups
 from bracketeer.options import CORRECTED, Options
 from bracketeer.plans import feature_jobs, ingest, reports
-from bracketeer.plans.features import FeatureBuilder, submission_matchups
+from bracketeer.plans.features import FeatureBuilder, head_to_head, submission_matchups
 from bracketeer.plans.inputs import Inputs
 from bracketeer.plans.upsets import rank_calls
 from builders import hand_case, write_tables
@@ -28,6 +29,25 @@ def test_pair_records_are_not_broadcast(spark, hand_dir, opts):
     assert re.search(r"SortMergeJoin \[[^]]*TeamID1#\w+, TeamID2#\w+\]", found)
 
 
+@pytest.mark.parametrize("opts", [Options(), CORRECTED], ids=lambda o: o.preset)
+def test_pair_records_are_repeated_last(spark, hand_dir, opts):
+    """Records repeated for their target seasons are many times as large, so no task may have to sort or shuffle them."""
+    found = plan(head_to_head(FeatureBuilder(Inputs(spark, hand_dir), opts, 2004, 2018).summary(), 2004, 2018, opts.corrected))
+    assert not re.search("Exchange|Sort|Aggregate", found[:found.index("Generate explode")])
+
+
+def test_pair_partitions_follow_from_the_history(spark, hand_dir, monkeypatch):
+    def records():
+        builder = FeatureBuilder(Inputs(spark, hand_dir), CORRECTED, 2004, 2018)
+        return builder.history.count(), head_to_head(builder.summary(), 2004, 2018, True)
+
+    whole = sorted(records()[1].collect())
+    monkeypatch.setattr(groups, "ROWS_PER_PARTITION", 1)
+    rows, found = records()
+    assert found.rdd.getNumPartitions() == max(rows, spark.sparkContext.defaultParallelism)
+    assert sorted(found.collect()) == whole
+
+
 @pytest.mark.parametrize("ranks", [ingest.distinct_ranks, ingest.full_rank_ordinals])
 def test_rank_partitions_follow_from_the_rows(spark, monkeypatch, ranks):
     rows = [(2018, day, "AAA", 1000 + team, 351 - team) for day in range(10) for team in range(20)]
