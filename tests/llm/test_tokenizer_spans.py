@@ -76,6 +76,14 @@ def test_small_blocks_give_the_same_counts(spark, small_dir, monkeypatch):
     assert sorted(align_tokens(docs, read_vocabularies()).collect()) == whole
 
 
+def test_tasks_grow_in_number_with_the_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"some words and number {i}") for i in range(60)], "doc_id long, text string").coalesce(1)
+    monkeypatch.setattr(tokenizer_spans, "BLOCK_CHARS", 10)  # a block for each text
+    found = align_tokens(docs, read_vocabularies())
+    assert found.rdd.getNumPartitions() == 60
+    assert found.count() == 60
+
+
 def test_no_documents(no_docs):
     assert align_tokens(no_docs, read_vocabularies()).collect() == []
 
