@@ -62,7 +62,7 @@ def build_game_history_corrected(spark: SparkSession, base_dir: str) -> DataFram
 def _seeded(spark: SparkSession, base_dir: str, table: str, kind: str, fill: int | None = None) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     games = current_games(getattr(inputs, table), ["GameID", "Season", "WTeamID", "LTeamID"])
-    seeded = attach_seeds(games, seed_numbers(inputs.seeds), kind, Options(), unseeded_winner=fill)
+    seeded = attach_seeds(games, seed_numbers(inputs.seeds), kind, Options(), unseeded_winner=fill, rows=getattr(inputs, table).count())
     return seeded.select("GameID", "Season", "WTeamID", "LTeamID",
                          F.col("WSeed").cast("int"), F.col("LSeed").cast("int"))
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketeer.operators.groups import dealt_by
 from bracketeer.options import Options
 from bracketeer.plans.ingest import current_games, seed_numbers
 from bracketeer.plans.inputs import Inputs
@@ -34,17 +35,18 @@ ORDER_FIELDS = ["Block", "Season", "DayNum", "WTeamID", "LTeamID", "GameID"]
 
 
 def attach_seeds(games: DataFrame, seed_nums: DataFrame, kind: str, opts: Options = Options(),
-                 unseeded_winner: int | None = None) -> DataFrame:
+                 unseeded_winner: int | None = None, rows: int = 0) -> DataFrame:
     """Append ``WSeed`` and ``LSeed`` (seed numbers that Season).
 
     The loser's seed is an inner join in the classic preset, a left join
     when corrected.  Regular-season gaps take ``unseeded_winner`` (default:
-    the default seed); tournament gaps stay NULL.
+    the default seed); tournament gaps stay NULL.  ``rows`` is about the number
+    of games, from which the number of partitions follows.
     """
     ws = seed_nums.select("Season", F.col("TeamID").alias("WTeamID"), F.col("SeedNum").alias("WSeed"))
     ls = seed_nums.select("Season", F.col("TeamID").alias("LTeamID"), F.col("SeedNum").alias("LSeed"))
-    out = games.join(ws, ["Season", "WTeamID"], "left").join(
-        ls, ["Season", "LTeamID"], "left" if opts.corrected else "inner")
+    out = games.join(dealt_by(ws, rows, "Season", "WTeamID"), ["Season", "WTeamID"], "left").join(
+        dealt_by(ls, rows, "Season", "LTeamID"), ["Season", "LTeamID"], "left" if opts.corrected else "inner")
     if kind == "regular":
         fill = F.lit(opts.default_seed if unseeded_winner is None else unseeded_winner)
         out = out.withColumn("WSeed", F.coalesce("WSeed", fill)).withColumn("LSeed", F.coalesce("LSeed", fill))
@@ -77,11 +79,12 @@ def two_views(seeded: DataFrame, block_win: int, opts: Options, counts: Sequence
 
 
 def build_history(tourney_current: DataFrame, regular_current: DataFrame, seed_nums: DataFrame,
-                  opts: Options = Options(), counts: Sequence[str] = BOX_COUNTS) -> DataFrame:
+                  opts: Options = Options(), counts: Sequence[str] = BOX_COUNTS, rows: int = 0) -> DataFrame:
     """History rows of both kinds: ``HISTORY_COLUMNS`` plus ``WTeamID``/``LTeamID``
-    (the game's winner and loser, for ordering).  Of the box score only ``counts``."""
+    (the game's winner and loser, for ordering).  Of the box score only ``counts``.
+    ``rows`` is about the number of regular games."""
     t = two_views(attach_seeds(tourney_current, seed_nums, "tourney", opts), 0, opts, counts)
-    r = two_views(attach_seeds(regular_current, seed_nums, "regular", opts), 2, opts, counts)
+    r = two_views(attach_seeds(regular_current, seed_nums, "regular", opts, rows=rows), 2, opts, counts)
     left_out = {f"Team{side}_{c}" for side in (1, 2) for c in BOX_COUNTS if c not in counts}
     cols = [c for c in HISTORY_COLUMNS if c not in left_out] + ["WTeamID", "LTeamID"]
     return t.select(*cols).unionByName(r.select(*cols))
@@ -91,7 +94,7 @@ def history_of(inputs: Inputs, opts: Options = Options(), counts: Sequence[str]
     """The history of the current games; box counts other than ``counts`` are not read."""
     columns = ["GameID", "Season", "DayNum"] + [f"{side}{c}" for side in "WL" for c in ("TeamID", "Score", *counts)]
     return build_history(current_games(inputs.tourney_games, columns), current_games(inputs.regular_games, columns),
-                         seed_numbers(inputs.seeds), opts, counts)
+                         seed_numbers(inputs.seeds), opts, counts, inputs.regular_games.count())
 
 
 def order_key() -> F.Column:

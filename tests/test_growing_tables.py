@@ -48,6 +48,27 @@ def test_pair_partitions_follow_from_the_history(spark, hand_dir, monkeypatch):
     assert sorted(found.collect()) == whole
 
 
+def test_version_partitions_follow_from_the_records(spark, monkeypatch):
+    records = [(game, version, f"{game}-{version}") for game in range(20) for version in range(5)]
+    df = spark.createDataFrame(records * 2, "GameID long, LoadedAt int, Score string")
+    monkeypatch.setattr(groups, "ROWS_PER_PARTITION", 4)
+    found = groups.latest_version(df, ["GameID"], "LoadedAt", ["Score"])
+    assert found.rdd.getNumPartitions() == 50
+    assert sorted(r.Score for r in found.collect()) == sorted(f"{game}-4" for game in range(20))
+
+
+def test_feature_partitions_follow_from_the_matchups(spark, hand_dir, monkeypatch):
+    """Profiles that are too large to broadcast must not leave each task a growing share of the matchups."""
+    builder = FeatureBuilder(Inputs(spark, hand_dir), CORRECTED, 2018, 2018)
+    four = submission_matchups(builder.inputs, 2018)
+    matchups = four.crossJoin(spark.range(10))
+    whole = sorted(builder.raw_features(matchups).collect())
+    monkeypatch.setattr(groups, "ROWS_PER_PARTITION", 1)
+    dealt = builder.raw_features(matchups)
+    assert len(re.findall(r"hashpartitioning\(target_season#\w+, TeamID[12]#\w+, 40\), REPARTITION_BY_NUM", plan(dealt))) == 4
+    assert len(whole) == 40 and sorted(dealt.collect()) == whole
+
+
 @pytest.mark.parametrize("ranks", [ingest.distinct_ranks, ingest.full_rank_ordinals])
 def test_rank_partitions_follow_from_the_rows(spark, monkeypatch, ranks):
     rows = [(2018, day, "AAA", 1000 + team, 351 - team) for day in range(10) for team in range(20)]
